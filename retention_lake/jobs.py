@@ -446,9 +446,9 @@ def dim_user_scd1_hashed(spark, sf_dir):
     return wh.read("dim_user").select(*dims.SCD1_USER_COLUMNS)
 
 
-def _gold(spark, sf_dir) -> Warehouse:
+def _gold(spark, sf_dir, only: str | None = None) -> Warehouse:
     wh = _new_warehouse(spark, "warehouse")
-    loads.gold_load(wh, _warehouse_sources(spark, sf_dir), dt.datetime.now().replace(microsecond=0))
+    loads.gold_load(wh, _warehouse_sources(spark, sf_dir), dt.datetime.now().replace(microsecond=0), only=only)
     return wh
 
 
@@ -459,15 +459,15 @@ def gold_load(spark, sf_dir):
 
 
 def fact_daily_activity_load(spark, sf_dir):
-    return _gold(spark, sf_dir).read_fact("fact_daily_activity").select(*facts.DAILY_FACT_COLUMNS)
+    return _gold(spark, sf_dir, "fact_daily_activity").read_fact("fact_daily_activity").select(*facts.DAILY_FACT_COLUMNS)
 
 
 def fact_session_load(spark, sf_dir):
-    return _gold(spark, sf_dir).read_fact("fact_session").select(*facts.SESSION_FACT_COLUMNS)
+    return _gold(spark, sf_dir, "fact_session").read_fact("fact_session").select(*facts.SESSION_FACT_COLUMNS)
 
 
 def fact_notification_load(spark, sf_dir):
-    return _gold(spark, sf_dir).read_fact("fact_notification").select(*facts.NOTIFICATION_FACT_COLUMNS)
+    return _gold(spark, sf_dir, "fact_notification").read_fact("fact_notification").select(*facts.NOTIFICATION_FACT_COLUMNS)
 
 
 def simplified_warehouse_load(spark, sf_dir):
@@ -476,7 +476,7 @@ def simplified_warehouse_load(spark, sf_dir):
 
 
 def clustered_fact_layout(spark, sf_dir):
+    """Rows per (fact, month) of the facts as the gold load lays them out: partitioned by month,
+    sorted by user within each partition."""
     wh = _gold(spark, sf_dir)
-    facts_by_name = {t: wh.read_fact(t).drop("month")
-                     for t in ("fact_daily_activity", "fact_session", "fact_notification")}
-    return loads.write_clustered_facts(facts_by_name, new_work_dir(spark, "clustered_facts"))
+    return loads.fact_layout_report(wh, ("fact_daily_activity", "fact_session", "fact_notification"))

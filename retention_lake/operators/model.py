@@ -61,7 +61,7 @@ def train_churn_model(features: DataFrame, labels: DataFrame, model_path: str |
     pipeline = Pipeline(stages=[
         Imputer(inputCols=inputs, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=seed),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed),
     ])
     model = pipeline.fit(train)
     if model_path:

@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_key
@@ -142,15 +142,17 @@ def load_fact(wh: Warehouse, spec: FactLoad, source: DataFrame, job: str, run_ts
                               & (F.col("date_id") >= date_key(F.lit(since.date()))))
         candidates = candidates.join(recent.select(F.col(spec.fact_key).alias(spec.source_key)),
                                      spec.source_key, "left_anti")
-    observation = Observation(f"load_{spec.table}")
-    rows = candidates.observe(observation, F.count(F.lit(1)).alias("rows"),
-                              F.max(spec.event_ts()).alias("hw"))
-    built = spec.build(rows).withColumn("month", month_of())
-    out = clustered(built, wh.spark, "user_id" if "user_id" in built.columns else "user_sk")
-    wh.append_fact(spec.table, out, partition_by=["month"])
-    metrics = observation.get
-    appended = int(metrics.get("rows") or 0)
-    high = max(mark, metrics["hw"]) if metrics.get("hw") is not None else mark
+    # Count and high-water mark come from one aggregate over the persisted candidates;
+    # the same rows are then built and appended.
+    candidates = candidates.persist()
+    metrics = candidates.agg(F.count(F.lit(1)).alias("rows"), F.max(spec.event_ts()).alias("hw")).first()
+    appended = int(metrics["rows"] or 0)
+    if appended:
+        built = spec.build(candidates).withColumn("month", month_of())
+        out = clustered(built, wh.spark, "user_id" if "user_id" in built.columns else "user_sk")
+        wh.append_fact(spec.table, out, partition_by=["month"])
+    candidates.unpersist()
+    high = max(mark, metrics["hw"]) if metrics["hw"] is not None else mark
     new_state = record_load(wh.spark, state, job, spec.table, high, appended, run_ts)
     wh.write_version(STATE_TABLE, new_state)
     return appended, high

@@ -10,7 +10,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_key
@@ -103,16 +103,18 @@ def fact_loads(wh: Warehouse, src: Sources, run_ts: dt.datetime) -> list[tuple[F
 
 
 def gold_load(wh: Warehouse, src: Sources, run_ts: dt.datetime, job: str = "gold_load",
-              lookback_days: int = 31) -> DataFrame:
+              lookback_days: int = 31, only: str | None = None) -> DataFrame:
     """The full warehouse run: calendar and dimensions, three facts, one state row per fact.
 
-    Each fact's state row is written after the fact itself.  Returns the
-    load-state table.
+    Each fact's state row is written after the fact itself.  ``only`` limits
+    the run to one fact.  Returns the load-state table.
     """
     ensure_dim_date(wh)
     refresh_lookups(wh, src)
     src.rejected.update({str(k): v for k, v in refresh_dim_user_scd2(wh, src.user_extracts).items()})
     for spec, source in fact_loads(wh, src, run_ts):
+        if only and spec.table != only:
+            continue
         load_fact(wh, spec, source, job, run_ts, lookback_days)
     return wh.read(STATE_TABLE).where(F.col("job_name") == job)
 
@@ -147,10 +149,11 @@ def append_missing_facts(wh: Warehouse, sources: Mapping[str, DataFrame]) -> Dat
     for table, (source_name, keys, _) in FACT_KEYS.items():
         stored = wh.read_fact(table)
         before = 0 if stored is None else stored.count()
-        new = missing_rows(sources[source_name], stored, keys)
-        obs = Observation(f"topup_{table}")
-        wh.append_fact(table, new.observe(obs, F.count(F.lit(1)).alias("n")))
-        inserted = int(obs.get.get("n") or 0)
+        new = missing_rows(sources[source_name], stored, keys).persist()
+        inserted = new.count()
+        if inserted:
+            wh.append_fact(table, new)
+        new.unpersist()
         report.append((table, before, inserted, before + inserted))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_inserted bigint, "
                                          "rows_after bigint")
@@ -209,3 +212,13 @@ def write_clustered_facts(facts: Mapping[str, DataFrame], root: str) -> DataFram
 
 __all__ = ["gold_load", "simplified_load", "append_missing_facts", "write_clustered_facts",
            "missing_rows", "Sources", "UserExtract", "date_key"]
+
+
+def fact_layout_report(wh: Warehouse, tables: Sequence[str]) -> DataFrame:
+    """Rows per (fact, month partition) as stored; month folders are read as a partition column."""
+    parts = [wh.read_fact(t).groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(t).alias("table_name"), F.col("month").cast("int"), "rows") for t in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -26,16 +26,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, int] | None = None
 
     def _pointer(self) -> DataFrame | None:
         return read_if_exists(self.spark, f"{self.root}/{_POINTER}")
 
     def current_version(self, table: str) -> int | None:
-        pointer = self._pointer()
-        if pointer is None:
-            return None
-        row = pointer.where(F.col("table_name") == table).agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        """Latest version of ``table``; the small pointer table is read once per Warehouse object."""
+        if self._versions is None:
+            pointer = self._pointer()
+            rows = [] if pointer is None else pointer.groupBy("table_name").agg(F.max("version").alias("v")).collect()
+            self._versions = {r["table_name"]: int(r["v"]) for r in rows}
+        return self._versions.get(table)
 
     def read(self, table: str) -> DataFrame | None:
         """The current version of a versioned table, or None before its first write."""
@@ -53,6 +55,7 @@ class Warehouse:
         (self.spark.createDataFrame([(table, version, stamp)],
                                     "table_name string, version int, written_at timestamp_ntz")
          .write.mode("append").parquet(f"{self.root}/{_POINTER}"))
+        self._versions[table] = version
         return self.spark.read.parquet(path)
 
     def fact_path(self, table: str) -> str:

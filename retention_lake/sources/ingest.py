@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from .tables import read_if_exists, read_source
 
@@ -24,9 +23,8 @@ def guarded_load(rows: DataFrame, target: str, min_rows: int | None = None) -> t
         needed = rows.count() if stored else 1
     if stored and stored >= needed:
         return 0, True
-    observation = Observation("ingest")
-    rows.observe(observation, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(target)
-    return int(observation.get.get("n") or 0), False
+    rows.write.mode("append").parquet(target)
+    return spark.read.parquet(target).count() - stored, False
 
 
 def ingest_sources(spark: SparkSession, inputs: Mapping[str, str], target_root: str) -> DataFrame:
