@@ -1,7 +1,8 @@
 """Churn risk scoring, its fairness across user groups, and notification uplift.
 
-The classifier is Spark ML (gradient-boosted trees) trained on the per-user
-feature table, so training and scoring are distributed like the features.
+The classifier is Spark ML logistic regression on standardized per-user
+features (distributed L-BFGS), so training and scoring scale like the
+feature table itself.
 """
 
 from __future__ import annotations
@@ -9,9 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,7 @@ class ChurnModel:
     holdout_auc: float
 
 
-def train_churn_model(features: DataFrame, labels: DataFrame, model_path: str | None = None,
-                      seed: int = 7) -> ChurnModel:
+def train_churn_model(features: DataFrame, labels: DataFrame, model_path: str | None = None) -> ChurnModel:
     """Fit a churn classifier on non-holdout labelled users and score every feature row.
 
     Returns the fitted pipeline (saved to ``model_path`` when given), the
@@ -60,8 +60,9 @@ def train_churn_model(features: DataFrame, labels: DataFrame, model_path: str |
     imputed = [f"{c}__i" for c in inputs]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=inputs, outputCols=imputed, strategy="median"),
-        VectorAssembler(inputCols=imputed, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed),
+        VectorAssembler(inputCols=imputed, outputCol="raw_features", handleInvalid="keep"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
     if model_path:
