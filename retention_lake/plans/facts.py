@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import date_key
 from ..session import shuffle_partitions
-from .dimensions import current_user_keys, ntz_literal
+from .dimensions import ntz_literal
 from .store import Warehouse
 
 FLOOR = dt.datetime(1900, 1, 1)
