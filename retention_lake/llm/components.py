@@ -25,9 +25,10 @@ def components(links: DataFrame) -> DataFrame:
     Steps aggregate and join; no component is ever gathered in one task.
     """
     a, b = (F.col(c).cast("long") for c in links.columns[:2])
-    ids = links.select(F.explode(F.array(a, b)).alias("id")).distinct()
-    pairs = links.select(_shuffled(a).alias("a"), _shuffled(b).alias("b")).where("a != b")
-    pairs = saved(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    links = saved(links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "links")
+    ids = links.select("a").union(links.select("b")).distinct().toDF("id")
+    pairs = links.where("a != b").select(_shuffled(F.col("a")).alias("a"), _shuffled(F.col("b")).alias("b"))
+    pairs = saved(pairs.union(pairs.select("b", "a")), "links")
     steps = []
     while not pairs.isEmpty():
         into = saved(pairs.groupBy("a").agg(F.min("b").alias("b"))

@@ -24,12 +24,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def maybe_in(df: DataFrame, key: Column, members: DataFrame) -> DataFrame:
-    """Rows whose key may be in the one-column table ``members``; no row that is in it is lost.
+def _flagged(df: DataFrame, key: Column, members: DataFrame) -> DataFrame:
+    """Add ``__maybe``: false only where the key isn't in the one-column table ``members``.
 
     The members become a bitmap of fixed size, so it can be broadcast whatever
-    the size of the table.  Use it before an exact join, to keep rows without a
-    partner out of the shuffle.
+    the size of the table.
     """
     slot = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(FILTER_BITS))
     member = slot(F.col(members.columns[0]))
@@ -37,10 +36,26 @@ def maybe_in(df: DataFrame, key: Column, members: DataFrame) -> DataFrame:
             .groupBy("__bucket").agg(F.bitmap_construct_agg("__bit").alias("__bits")))
     position = F.col("__slot") % _BUCKET_BITS
     byte = F.conv(F.hex(F.substring("__bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = df.withColumn("__slot", slot(key)).withColumn("__bucket", F.floor(F.col("__slot") / _BUCKET_BITS))
-    return (found.join(F.broadcast(bits), "__bucket")
-            .where(F.call_function("shiftright", byte, (position % 8).cast("int")).bitwiseAND(1) == 1)
-            .select(*[df[c] for c in df.columns]))
+    bit = F.call_function("shiftright", byte, (position % 8).cast("int")).bitwiseAND(1) == 1
+    return (df.withColumn("__slot", slot(key)).withColumn("__bucket", F.floor(F.col("__slot") / _BUCKET_BITS))
+            .join(F.broadcast(bits), "__bucket", "left").withColumn("__maybe", F.coalesce(bit, F.lit(False)))
+            .select(*df.columns, "__maybe"))
+
+
+def maybe_in(df: DataFrame, key: Column, members: DataFrame) -> DataFrame:
+    """Rows whose key may be in the one-column table ``members``; no row that is in it is lost.
+
+    Use it before an exact join, to keep rows without a partner out of the shuffle.
+    """
+    return _flagged(df, key, members).where("__maybe").drop("__maybe")
+
+
+def add_from(df: DataFrame, key: str, few: DataFrame) -> DataFrame:
+    """Left join with ``few``, unique in ``key``; only rows that may have a partner are shuffled."""
+    flagged = _flagged(df, F.col(key), few.select(key))
+    rest = flagged.where("not __maybe").select(*df.columns, *[F.lit(None).cast(few.schema[c].dataType).alias(c)
+                                                              for c in few.columns if c != key])
+    return flagged.where("__maybe").drop("__maybe").join(few, key, "left").select(*rest.columns).union(rest)
 
 
 def block_pairs(members: DataFrame, keys: Sequence[str], member: str, block: int) -> DataFrame:
