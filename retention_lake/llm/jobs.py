@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bottomk, recompression, winnowing
+from . import bottomk, hashtree, packing, recompression, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +32,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array_join("items", ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of 2048 tokens: which piece of which document lies where."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.packed_documents(_table(spark, folder, "documents"), tokenizer, length=2048)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard from 0 to 39 for every document, its place there, and where it would be with one more shard."""
+    placed = hashtree.sharded(_table(spark, folder, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
