@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bottomk, hashtree, packing, recompression, winnowing
+from . import bottomk, hashtree, packing, recompression, toxicity, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard from 0 to 39 for every document, its place there, and where it would be with one more shard."""
     placed = hashtree.sharded(_table(spark, folder, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def held_out() -> Column:
+    """A fixed fifth of the documents, never used for fitting."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from a network fitted on the labels outside the held-out fifth."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out()))
+    scored = toxicity.toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -58,6 +58,12 @@ def add_from(df: DataFrame, key: str, few: DataFrame) -> DataFrame:
     return flagged.where("__maybe").drop("__maybe").join(few, key, "left").select(*rest.columns).union(rest)
 
 
+def without(df: DataFrame, key: str, few: DataFrame) -> DataFrame:
+    """Rows whose key isn't in the one-column table ``few``."""
+    gone = few.toDF(key).distinct().withColumn("__gone", F.lit(True))
+    return add_from(df, key, gone).where("__gone is null").drop("__gone")
+
+
 def block_pairs(members: DataFrame, keys: Sequence[str], member: str, block: int) -> DataFrame:
     """Deal the members of every group to tasks that together compare all pairs.
 
