@@ -49,7 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into sequences of 2048 tokens."""
-    return packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), length=2048)
+    return packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), length=2048)
 
 
 STAGES = [

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components, spanning_links
-from .tables import block_pairs, in_groups, maybe_in, saved, whole_groups
+from .tables import block_pairs, in_groups, map_texts, maybe_in, saved, whole_groups
 from .words import FOLDED, range_hashes, split_words, window_hashes
 
 #: Retained values of a sketch, and how many consecutive ones name an inverted list.
@@ -34,7 +34,7 @@ MARGIN = 4.5
 #: Sketches, and full sets, that are compared in one go.
 SKETCH_BLOCK, SET_BLOCK = 512, 128
 #: Numbers in the table that counts common members.
-_TABLE = 1 << 23
+_TABLE = 1 << 21
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -157,8 +157,7 @@ def _exact(percent: int):
 
 def _linked(groups: DataFrame, keys: list[str], column: str, test) -> DataFrame:
     keys = [*keys, "block_a", "block_b"]
-    return in_groups(groups, keys).mapInArrow(
-        lambda batches: (_links(t, s, column, test) for t, s in whole_groups(batches, keys)), "a long, b long")
+    return map_texts(in_groups(groups, keys), lambda batches: (_links(t, s, column, test) for t, s in whole_groups(batches, keys)), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
@@ -172,7 +171,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     words have an empty set, are linked with nothing and are kept.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    about = saved(docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_name binary, sketch array<long>"),
+    about = saved(map_texts(docs, _describe(width), "doc_id long, n_shingles long, set_name binary, sketch array<long>"),
                   "sketches")
     filled = about.where("n_shingles > 0")
     first = filled.groupBy("set_name").agg(F.min("doc_id").alias("member"))
@@ -189,7 +188,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
                    ["list"], "sketch", _estimated(percent / 100))
     near = saved(components(near), "near").toDF("member", "near")
     texts = maybe_in(docs, F.col("doc_id"), near.select("member")).join(near.select(F.col("member").alias("doc_id")), "doc_id", "left_semi")
-    sets = texts.mapInArrow(_full_sets(width), "member long, shingles array<long>")
+    sets = map_texts(texts, _full_sets(width), "member long, shingles array<long>")
     links = _linked(block_pairs(near, ["near"], "member", SET_BLOCK).join(sets, "member"), ["near"], "shingles", _exact(percent))
     joined = components(links).toDF("member", "component")
     groups = first.join(joined, "member", "left").select("set_name", F.coalesce("component", "member").alias("component_id"))

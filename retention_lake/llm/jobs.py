@@ -36,8 +36,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences of 2048 tokens: which piece of which document lies where."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.packed_documents(_table(spark, folder, "documents"), tokenizer, length=2048)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.packed_documents(_table(spark, folder, "documents"), ranks, length=2048)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,72 +8,42 @@ gaps give up their documents, which are dealt anew to fewer partitions and packe
 
 from __future__ import annotations
 
+import base64
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import in_groups, saved, whole_groups
+from .tables import in_groups, map_texts, saved, whole_groups
 
 #: Pieces packed together, times that documents are dealt anew.
 PARTITION_PIECES, EXCHANGES = 25_000, 2
-#: Words whose tokens a task remembers.
-_REMEMBERED = 400_000
+#: How the vocabulary's text was split before pairs were merged, and its special token.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
-class _Encoder:
-    """Token ids of texts, with the ids of words that were seen before taken from memory.
+@cache
+def encoding(ranks_file: str):
+    """A byte-level BPE encoding from a file of ranks; its special token counts as one where a text spells it out."""
+    import tiktoken
 
-    Byte-level BPE never joins a space to what stands before it, so a text may
-    be encoded word by word wherever a single space follows a visible
-    character.  Texts with other white space before a space, or with a special
-    token written out, are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        import re
-
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s ", "^ ", *special]))
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        if self.whole.search(text):
-            return self._ids(text)
-        first, *words = text.split(" ")
-        known = self.known
-        try:
-            return self._ids(first) + b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        new = list({w for w in words if w not in known})
-        if len(known) + len(new) > _REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        for w, e in zip(new, self.tokenizer.encode_batch([" " + w for w in new], add_special_tokens=False), strict=True):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-        return self._ids(first) + b"".join([known[w] for w in words])
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(ranks_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def _tokenize(path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, end = _Encoder(path), np.array([end_id], "<u4").tobytes()
+        encode, end = encoding(path).encode_to_numpy, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encode(text.as_py() or "") + end
+                ids = encode(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 start, stop = 0, n % length or length
                 for piece in range(-(-n // length)):
@@ -87,14 +57,14 @@ def _tokenize(path: str, length: int, end_id: int):
     return run
 
 
-def pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 0) -> DataFrame:
+def pieces(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int = 0) -> DataFrame:
     """Token pieces of each document: ``doc_id, piece, start, length, ids_crc32``.
 
     A document is the ids of its text followed by ``end_id``; null counts as
     empty.  Only documents over ``length`` are cut, so that all pieces but the first are full.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(_tokenize(tokenizer_file, length, end_id),
+    return map_texts(docs, _tokenize(ranks_file, length, end_id),
                            "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
@@ -174,8 +144,7 @@ def packed(parts: DataFrame, capacity: int = 2048) -> DataFrame:
     for turn in range(EXCHANGES + 1):
         count = max(1, round(rest.count() / PARTITION_PIECES))
         dealt = rest.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(count)))
-        placed = saved(in_groups(dealt, ["part"]).mapInArrow(
-            _pack(capacity, turn == EXCHANGES), "doc_id long, piece int, length long, sequence long, offset long, open boolean"), "placed")
+        placed = saved(map_texts(in_groups(dealt, ["part"]), _pack(capacity, turn == EXCHANGES), "doc_id long, piece int, length long, sequence long, offset long, open boolean"), "placed")
         done.append(placed.where("not open").select(
             "doc_id", "piece", (F.col("sequence") + (turn << 60)).alias("sequence_id"), "offset"))
         rest = placed.where("open").select("doc_id", "piece", "length")
@@ -185,6 +154,6 @@ def packed(parts: DataFrame, capacity: int = 2048) -> DataFrame:
     return parts.join(places, ["doc_id", "piece"])
 
 
-def packed_documents(docs: DataFrame, tokenizer_file: str, length: int = 2048) -> DataFrame:
+def packed_documents(docs: DataFrame, ranks_file: str, length: int = 2048) -> DataFrame:
     """Tokenize and pack documents: the columns of ``pieces``, ``sequence_id`` and ``offset``."""
-    return packed(saved(pieces(docs, tokenizer_file, length), "pieces"), length)
+    return packed(saved(pieces(docs, ranks_file, length), "pieces"), length)

@@ -8,8 +8,8 @@ round to round.  The names inside a passage depend on the passage alone; for
 each symbol the span of words that settles it is carried along.
 
 A window of words is represented by the smallest of the top symbols that it
-settles.  Neighbouring windows with the same representative form a region.
-Only symbols that occur more than once matter; regions whose whole content
+settles, together with the words that settle it.  Neighbouring windows with the
+same representative form a region.  Only representatives that occur more than once matter; regions whose whole content
 repeats are settled by that, and the windows of the others are compared one by one.
 """
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import add_from, maybe_in, saved
+from .tables import add_from, map_texts, maybe_in, saved
 from .words import EXACT, Words, mix, range_hashes, ranges, split_words, window_hashes
 
 #: Rounds of pair naming; symbols then stand for about 1.33 ** ROUNDS words.
@@ -95,7 +95,8 @@ def _regions(words: Words, width: int) -> tuple[np.ndarray, ...]:
     anchor = window_hashes(words.hash, width)[begin]  # where one run fills the window, the window stands for itself
     at = -1 - np.arange(len(begin))
     at[settled] = _least(value, a[settled], b[settled])
-    anchor[settled] = value[at[settled]]
+    best, shift = at[settled], gap * owner[settled]
+    anchor[settled] = range_hashes(words.hash, low[best] - shift, high[best] - shift)
     new = np.ones(len(begin), bool)
     new[1:] = (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])
     start = np.flatnonzero(new)
@@ -152,7 +153,7 @@ def repeated_spans(docs: DataFrame, width: int = 35) -> DataFrame:
     too, and so do repeats within one document.  Null, empty and shorter texts have none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    about = saved(docs.mapInArrow(_describe(width), f"doc_id long, n_words long, regions {_REGIONS}"), "regions")
+    about = saved(map_texts(docs, _describe(width), f"doc_id long, n_words long, regions {_REGIONS}"), "regions")
     regions = about.select("doc_id", F.inline("regions"))
     contents = saved(regions.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc")), "contents")
     anchors = (contents.groupBy("anchor").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
@@ -163,7 +164,7 @@ def repeated_spans(docs: DataFrame, width: int = 35) -> DataFrame:
     unsettled = (hits.where("kinds > 1 and (n = 1 or doc_id = first_doc)").groupBy("doc_id")
                  .agg(F.collect_list(F.struct("start", "windows")).alias("open")))
     texts = maybe_in(docs, F.col("doc_id"), unsettled.select("doc_id")).join(unsettled, "doc_id")
-    windows = saved(texts.mapInArrow(_windows(width), "window long, doc_id long, start int"), "windows")
+    windows = saved(map_texts(texts, _windows(width), "window long, doc_id long, start int"), "windows")
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
     single = windows.join(again, "window", "left_semi").select("doc_id", "start", F.lit(1).alias("windows"))
     return whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
@@ -201,4 +202,4 @@ def without_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     """
     spans = saved(repeated_spans(docs, width), "spans")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return add_from(docs, "doc_id", spans).mapInArrow(_cut(width), "doc_id long, n_words long, n_removed long, text string")
+    return map_texts(add_from(docs, "doc_id", spans), _cut(width), "doc_id long, n_words long, n_removed long, text string")

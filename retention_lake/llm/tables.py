@@ -15,6 +15,8 @@ from ..session import new_work_dir
 #: Bits of a membership filter; its size (4 MB) doesn't depend on the data.
 FILTER_BITS = 1 << 25
 _BUCKET_BITS = 1 << 15
+#: Rows that pass between Spark and Python at once.
+BATCH_ROWS = 1000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -24,6 +26,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(df: DataFrame, function, schema: str) -> DataFrame:
+    """``mapInArrow`` with small batches, so that a task holds few texts at a time."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return df.mapInArrow(function, schema)
+
+
 def _flagged(df: DataFrame, key: Column, members: DataFrame) -> DataFrame:
     """Add ``__maybe``: false only where the key isn't in the one-column table ``members``.
 

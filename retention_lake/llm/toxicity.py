@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import map_texts
 from .words import PLAIN, Words, mix, ranges, split_words
 
 #: Words of a window, and from one window's start to the next.
@@ -272,4 +273,4 @@ def toxicity(docs: DataFrame, model: bytes) -> DataFrame:
     ``docs`` has ``doc_id`` (not null) and ``text``.  Texts without words, null included, get half the sample's toxic share.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), "doc_id long, score double")
+    return map_texts(docs, _score(docs.sparkSession.sparkContext.broadcast(model)), "doc_id long, score double")

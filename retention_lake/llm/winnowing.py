@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import FILTER_BITS, add_from, saved
+from .tables import FILTER_BITS, add_from, map_texts, saved
 from .words import PLAIN, Words, mix, split_words, window_hashes
 
 #: Words of a fingerprinted run, for windows of ten words.
@@ -120,14 +120,14 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFram
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    passages = saved(items.mapInArrow(_item_windows(width), "item string, size int, print long, window long").distinct(), "passages")
+    passages = saved(map_texts(items, _item_windows(width), "item string, size int, print long, window long").distinct(), "passages")
     sizes = sorted(r[0] for r in passages.select("size").distinct().collect())
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in (passages.select("print").distinct().mapInArrow(_filter_bytes(), "at long, bits int")
+    for row in (map_texts(passages.select("print").distinct(), _filter_bytes(), "at long, bits int")
                 .groupBy("at").agg(F.bit_or("bits").alias("bits")).toLocalIterator()):
         bits[row["at"]] = row["bits"]
     known = docs.sparkSession.sparkContext.broadcast(bits.tobytes())
-    about = saved(docs.mapInArrow(_document_windows(sizes, known),
+    about = saved(map_texts(docs, _document_windows(sizes, known),
                                   "doc_id long, n_words long, hits array<struct<size: int, print: long, window: long, start: int>>"),
                   "fingerprints")
     hits = about.select("doc_id", F.inline("hits"))
