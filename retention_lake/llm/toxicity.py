@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -171,54 +172,83 @@ def _score_rows(network: Network, words: Words, empty: float) -> np.ndarray:
     return scores
 
 
+@dataclass
+class _Sample:
+    """Labelled texts as numbers of distinct words; each distinct word has its trigrams stored once."""
+
+    number: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    doc: np.ndarray
+    names: np.ndarray
+    documents: np.ndarray
+    gram: np.ndarray
+    gram_first: np.ndarray
+
+
+def _sample(texts: pa.Array) -> _Sample:
+    hashes, windows, known, shift = [], [], [], 0
+    for words in split_words(texts, PLAIN):
+        start, length, row = _windows(words)
+        windows.append(np.stack([start + shift, length, row + words.row]).astype(np.int32))
+        name, which = np.unique(words.hash, return_index=True)
+        gram, owner = _trigrams(words, which)
+        count = np.bincount(owner, minlength=len(which))
+        row_of = np.repeat(np.arange(len(words)), np.diff(words.first)).astype(np.uint64)
+        _, seen = np.unique(words.hash + mix(row_of + np.uint64(1)), return_index=True)
+        known.append((name, gram.astype(np.int16), count, np.bincount(np.searchsorted(name, words.hash[seen]), minlength=len(name))))
+        hashes.append(words.hash)
+        shift += len(words.hash)
+    name, gram, count, documents = (np.concatenate(x) for x in zip(*known, strict=True))
+    names, which, again = np.unique(name, return_index=True, return_inverse=True)
+    at, _ = ranges((np.cumsum(count) - count)[which], count[which])
+    number = np.concatenate([np.searchsorted(names, h).astype(np.int32) for h in hashes])
+    return _Sample(number, *np.concatenate(windows, axis=1), names, np.bincount(again, documents),
+                   gram[at], np.concatenate([[0], np.cumsum(count[which])]))
+
+
 def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 8, batch: int = 256, seed: int = 1) -> Network:
     """Fit a network to labelled texts.
 
     At first every window carries its document's label.  Later only the most
     toxic window of each document does, since a toxic text need not be toxic throughout.
     """
-    parts = list(split_words(texts, PLAIN))
-    shift = np.cumsum([0, *(len(p.hash) for p in parts)])
-    hashes = np.concatenate([p.hash for p in parts])
-    found = [_windows(p) for p in parts]
-    start = np.concatenate([f[0] + s for f, s in zip(found, shift, strict=False)])
-    length = np.concatenate([f[1] for f in found])
-    doc = np.concatenate([f[2] + p.row for f, p in zip(found, parts, strict=True)])
-    word_doc = np.concatenate([np.repeat(np.arange(len(p)) + p.row, np.diff(p.first)) for p in parts])
-    pairs = np.unique(np.stack([hashes, word_doc.astype(np.uint64)]), axis=1)[0]
-    names, documents = np.unique(pairs, return_counts=True)
-    network = Network(names[documents >= LEAST_DOCUMENTS], seed)
-    word_row = network.lookup(hashes)
-    grams, gram_word = (np.concatenate(x) for x in zip(*(
-        (g, o + s) for (g, o), s in ((_trigrams(p, np.arange(len(p.hash))), s) for p, s in zip(parts, shift, strict=False))), strict=True))
-    gram_first = np.searchsorted(gram_word, np.arange(len(hashes) + 1))
+    x = _sample(texts)
+    network = Network(x.names[x.documents >= LEAST_DOCUMENTS], seed)
+    word_row = network.lookup(x.names)
     draw, w = np.random.default_rng(seed), network.weights
     mean, square, step = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
-    chosen = np.arange(len(start))
+
+    def inputs(some: np.ndarray):
+        at, mask = _places(x.start[some], x.length[some], len(x.number))
+        used, place = np.unique(x.number[at], return_inverse=True)
+        size = x.gram_first[used + 1] - x.gram_first[used]
+        at, owner = ranges(x.gram_first[used], size)
+        chars = np.add.reduceat(w["trigram"][x.gram[at]], np.cumsum(size) - size, axis=0) / size[:, None]
+        vectors = np.concatenate([w["word"][word_row[used]], chars], axis=1).astype(np.float32)
+        return vectors, place.reshape(mask.shape[:2]), mask, used, x.gram[at], owner, size[:, None]
+
+    chosen = np.arange(len(x.start))
     for epoch in range(epochs):
         if epoch >= 2:
-            logits = np.concatenate([_score_windows(network, p) for p in parts])
-            order = np.lexsort((-logits, doc))
-            chosen = order[np.append(True, doc[order][1:] != doc[order][:-1])]
+            logits = np.zeros(len(x.start), np.float32)
+            for some in np.array_split(np.arange(len(x.start)), -(-len(x.start) // 2048)):
+                vectors, place, mask, *_ = inputs(some)
+                logits[some] = network.logits({k: g[place] for k, g in network.gates(vectors).items()}, mask)
+            order = np.lexsort((-logits, x.doc))
+            chosen = order[np.append(True, x.doc[order][1:] != x.doc[order][:-1])]
         elif len(chosen) > 8 * SAMPLE:
-            chosen = draw.choice(len(start), 8 * SAMPLE, replace=False)
+            chosen = draw.choice(len(x.start), 8 * SAMPLE, replace=False)
         passes = max(1, round(LEAST_STEPS * batch / len(chosen)))
         order = np.concatenate([draw.permutation(chosen) for _ in range(passes)])
         for some in np.array_split(order, max(1, len(order) // batch)):
-            at, mask = _places(start[some], length[some], len(hashes))
-            used, place = np.unique(at, return_inverse=True)
-            place = place.reshape(at.shape)
-            gram_at, owner = ranges(gram_first[used], gram_first[used + 1] - gram_first[used])
-            size = np.bincount(owner, minlength=len(used))[:, None].astype(np.float32)
-            first = np.cumsum(size[:, 0]).astype(np.int64) - size[:, 0].astype(np.int64)
-            chars = np.add.reduceat(w["trigram"][grams[gram_at]], first, axis=0) / size
-            inputs = np.concatenate([w["word"][word_row[used]], chars], axis=1).astype(np.float32)[place]
-            label = toxic[doc[some]].astype(np.float32)
-            _, grads, back = network.gradients(inputs, mask, label, np.full(len(some), 1 / len(some), np.float32))
+            vectors, place, mask, used, gram, owner, size = inputs(some)
+            label, weight = toxic[x.doc[some]].astype(np.float32), np.full(len(some), 1 / len(some), np.float32)
+            _, grads, back = network.gradients(vectors[place], mask, label, weight)
             per_word = np.stack([np.bincount(place.ravel(), back[:, :, i].ravel(), len(used)) for i in range(2 * VECTOR)], axis=1)
             grads["word"] = np.stack([np.bincount(word_row[used], per_word[:, i], len(w["word"])) for i in range(VECTOR)], axis=1)
             per_gram = (per_word[:, VECTOR:] / size)[owner]
-            grads["trigram"] = np.stack([np.bincount(grams[gram_at], per_gram[:, i], TRIGRAMS) for i in range(VECTOR)], axis=1)
+            grads["trigram"] = np.stack([np.bincount(gram, per_gram[:, i], TRIGRAMS) for i in range(VECTOR)], axis=1)
             grads["word"][0] = 0
             step += 1
             for k, g in grads.items():
@@ -228,15 +258,6 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 8, batch: int = 256,
     return network
 
 
-def _score_windows(network: Network, words: Words) -> np.ndarray:
-    start, length, _ = _windows(words)
-    if not len(start):
-        return np.zeros(0, np.float32)
-    vectors, number = network.vectors(words)
-    at, mask = _places(start, length, len(number))
-    return network.logits({w: g[number[at]] for w, g in network.gates(vectors).items()}, mask)
-
-
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> bytes:
     """Fit on at most ``sample`` toxic and as many other documents of ``labels`` (``doc_id, toxic``).
 
