@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bottomk, hashtree, packing, recompression, toxicity, winnowing
+from . import bottomk, hashtree, maintext, packing, recompression, toxicity, warc, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out()))
     scored = toxicity.toxicity(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web archives of all pages, equal pages stored once, as read back from the files."""
+    records = warc.archived(_table(spark, folder, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = _table(spark, folder, "pages")
+    texts = maintext.extracted(pages, maintext.learn_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
