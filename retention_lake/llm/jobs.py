@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bottomk, hashtree, maintext, packing, recompression, toxicity, warc, winnowing
+from . import bottomk, caps, hashtree, maintext, packing, recompression, toxicity, warc, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     texts = maintext.extracted(pages, maintext.learn_weights(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, and how many others each is that close to."""
+    return caps.near_vectors(_table(spark, folder, "embeddings"), least=0.95)
