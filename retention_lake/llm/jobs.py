@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bottomk, caps, hashtree, maintext, packing, recompression, toxicity, warc, winnowing
+from . import bottomk, caps, grading, hashtree, maintext, packing, recompression, toxicity, warc, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more, and how many others each is that close to."""
     return caps.near_vectors(_table(spark, folder, "embeddings"), least=0.95)
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality grade of every document: 0 for junk, 1 for sound but toxic text, 2 for sound text; kept from grade 1 on.
+
+    The model is fitted on the labels outside the held-out fifth.
+    """
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
+    model = grading.fit(docs, labels.where(~held_out()).withColumn("grade", grade), levels=3)
+    found = grading.graded(docs, model)
+    return found.select("doc_id", held_out().alias("held_out"), "expected_grade", F.col("reaches")[0].alias("p_sound"),
+                        F.col("reaches")[1].alias("p_best"), (F.col("reaches")[0] >= 0.5).alias("kept"))
