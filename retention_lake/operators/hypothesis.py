@@ -103,7 +103,7 @@ def mann_whitney_u(df: DataFrame, value: str, group: str, first: str, second: st
     ok = (n1 > 0) & (n2 > 0) & (var > 0)
     z = F.when(ok, (F.abs(u - n1 * n2 / 2) - 0.5) / F.sqrt(var))
     out = s.select(n1.cast("long").alias("n1"), n2.cast("long").alias("n2"),
-                   F.when((n1 > 0) & (n2 > 0), u).alias("u_statistic"), z.alias("z"))
+                   F.when(ok, u).alias("u_statistic"), z.alias("z"))
     return (out.withColumn("p_value", F.least(F.lit(1.0), normal_two_sided_p(F.greatest(F.col("z"), F.lit(0.0)))))
             .withColumn("p_value", F.when(F.col("z").isNotNull(), F.col("p_value")))
             .drop("z"))
@@ -113,7 +113,8 @@ def chi_square_test(table: DataFrame, row_key: str, count_cols: list[str]) -> Da
     """Chi-square test of independence on a contingency table with one row per category.
 
     Expected counts cover every cell, empty ones included; with one degree of
-    freedom Yates' correction reduces |O - E| by up to 0.5.
+    freedom Yates' correction reduces |O - E| by up to 0.5.  Where a whole row
+    or column is empty the test has no meaning, and its results are NULL.
     """
     cells = table.select(row_key, F.explode(F.array(*[
         F.struct(F.lit(i).alias("j"), F.col(c).cast("double").alias("o")) for i, c in enumerate(count_cols)])).alias("x"))
@@ -127,9 +128,10 @@ def chi_square_test(table: DataFrame, row_key: str, count_cols: list[str]) -> Da
          .withColumn("e", F.col("rt") * F.col("ct") / grand))
     diff = F.abs(F.col("o") - F.col("e"))
     corr = F.when(dof == 1, F.least(F.lit(0.5), diff)).otherwise(F.lit(0.0))
-    stat = e.agg(F.sum(F.pow(diff - corr, 2) / F.col("e")).alias("statistic"))
+    stat = e.agg(F.when(F.min("e") > 0, F.sum(F.pow(diff - corr, 2) / F.nullif("e", F.lit(0.0)))).alias("statistic"))
     out = stat.select("statistic", dof.cast("int").alias("dof"))
-    return out.withColumn("p_value", chi2_upper_tail("statistic", "dof"))
+    p_value = chi2_upper_tail(F.coalesce("statistic", F.lit(0.0)), "dof")
+    return out.withColumn("p_value", F.when(F.col("statistic").isNotNull(), p_value))
 
 
 def median_split(df: DataFrame, col: str, median_df: DataFrame,

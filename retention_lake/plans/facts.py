@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_key
-from ..session import shuffle_partitions
 from .dimensions import ntz_literal
 from .store import Warehouse
 
@@ -116,9 +115,10 @@ def clustered(facts: DataFrame, spark, user_col: str = "user_sk") -> DataFrame:
 
     Written with ``partitionBy("month")``, each month is a folder whose files
     cover narrow user ranges, so date filters prune folders and user filters
-    prune row groups by their min/max statistics.
+    prune row groups by their min/max statistics.  Ranges also end between the
+    rows of one user, so a heavy user's month is split over several tasks.
     """
-    return (facts.repartitionByRange(shuffle_partitions(spark), "month", user_col)
+    return (facts.repartitionByRange("month", user_col, F.xxhash64(*facts.columns))
             .sortWithinPartitions("month", user_col))
 
 

@@ -10,10 +10,11 @@ from .tables import read_if_exists, read_source
 
 
 def guarded_load(rows: DataFrame, target: str, min_rows: int | None = None) -> tuple[int, bool]:
-    """Append ``rows`` to the Parquet table at ``target`` unless it already holds enough rows.
+    """Load ``rows`` into the Parquet table at ``target`` unless it already holds enough rows.
 
     A target holding at least ``min_rows`` rows (default: as many as ``rows``)
-    is taken as loaded and skipped.  Returns (rows written, skipped).
+    is taken as loaded and skipped.  One that holds fewer gets only the rows it
+    lacks, so a grown extract doesn't repeat what was loaded before.  Returns (rows written, skipped).
     """
     spark = rows.sparkSession
     existing = read_if_exists(spark, target)
@@ -23,7 +24,8 @@ def guarded_load(rows: DataFrame, target: str, min_rows: int | None = None) -> t
         needed = rows.count() if stored else 1
     if stored and stored >= needed:
         return 0, True
-    rows.write.mode("append").parquet(target)
+    missing = rows if existing is None else rows.exceptAll(existing.select(*rows.columns))
+    missing.write.mode("append").parquet(target)
     return spark.read.parquet(target).count() - stored, False
 
 

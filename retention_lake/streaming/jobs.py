@@ -35,7 +35,7 @@ def stream_daily_notification_metrics(spark: SparkSession, sf_dir: str) -> DataF
     for _ in range(RUNS):
         writer = pipelines.start_notification_metrics(spark, s.path("notifications"), f"{root}/sink",
                                                       f"{root}/checkpoint")
-    return writer.result(spark).select("day", "channel", "sends", "opens", "clicks")
+    return pipelines.daily_notification_metrics(writer.result(spark))
 
 
 def stream_notification_facts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.facts import month_of, notification_fact, session_fact
 from ..sources.schemas import SOURCE_SCHEMAS
-from ..sources.tables import read_if_exists
 from .sinks import InsertIfAbsentSink, KeepLowestSink
 
 
@@ -21,10 +20,9 @@ def watch_pattern(path: str) -> str:
     return path
 
 
-def file_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A stream of the Parquet files at ``path`` (folder, glob or file) with the table's declared schema."""
-    return (spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(watch_pattern(path)))
+    return spark.readStream.schema(SOURCE_SCHEMAS[table]).parquet(watch_pattern(path))
 
 
 def run_available(stream_writer) -> StreamingQuery:
@@ -34,47 +32,28 @@ def run_available(stream_writer) -> StreamingQuery:
     return query
 
 
-def daily_notification_metrics(notifications: DataFrame, lateness: str = "31 days") -> DataFrame:
-    """Per (day, channel) sends, opens and clicks of a notification stream.
+def _notification_day(rows: DataFrame) -> DataFrame:
+    day = F.to_date("sent_date")
+    return rows.select("notification_id", day.alias("day"), "channel", "opened", "clicked",
+                       (F.year(day) * 100 + F.month(day)).alias("month"))
 
-    Repeats (same notification_id) are dropped within the lateness window;
-    rows later than the watermark are dropped, so state stays bounded by
-    the allowed lateness.  NULL channel is its own group.
-    """
-    # Watermarks need a zone-aware timestamp; the day itself comes from the zone-less value.
-    deduped = (notifications.withColumn("__event", F.col("sent_date").cast("timestamp"))
-               .withWatermark("__event", lateness)
-               .dropDuplicatesWithinWatermark(["notification_id"]))
-    # The aggregation state is one row per (day, channel): it grows with the calendar, not the data.
-    return (deduped.groupBy(F.to_date("sent_date").alias("day"), "channel")
+
+def daily_notification_metrics(notifications: DataFrame) -> DataFrame:
+    """Per (day, channel) sends, opens and clicks; NULL channel is its own group."""
+    return (notifications.groupBy("day", "channel")
             .agg(F.count(F.lit(1)).alias("sends"), F.count(F.when(F.col("opened"), 1)).alias("opens"),
                  F.count(F.when(F.col("clicked"), 1)).alias("clicks")))
 
 
-class LatestUpdateSink:
-    """foreachBatch writer for update-mode aggregates: the latest emitted row per key wins."""
-
-    def __init__(self, sink: str, key: list[str]):
-        self.sink = sink.rstrip("/")
-        self.key = key
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+def start_notification_metrics(spark: SparkSession, source_path: str, sink: str,
+                               checkpoint: str) -> InsertIfAbsentSink:
+    """Store each notification once, in the few columns that ``daily_notification_metrics`` counts.
 
-    def result(self, spark: SparkSession) -> DataFrame | None:
-        stored = read_if_exists(spark, self.sink)
-        if stored is None:
-            return None
-        latest = F.max_by(F.struct(*[c for c in stored.columns if c not in self.key and c != "batch_id"]),
-                          F.col("batch_id"))
-        return stored.groupBy(*self.key).agg(latest.alias("v")).select(*self.key, "v.*")
-
-
-def start_notification_metrics(spark: SparkSession, source_path: str, sink: str, checkpoint: str,
-                               lateness: str = "31 days") -> LatestUpdateSink:
-    writer = LatestUpdateSink(sink, ["day", "channel"])
-    metrics = daily_notification_metrics(file_stream(spark, source_path, "notifications"), lateness)
-    run_available(metrics.writeStream.outputMode("update").foreachBatch(writer)
+    Repeats are found among the stored ids of the same months.  No watermark
+    is used, so the result doesn't depend on the order in which files arrive.
+    """
+    writer = InsertIfAbsentSink(sink, ["notification_id"], _notification_day)
+    run_available(file_stream(spark, source_path, "notifications").writeStream.foreachBatch(writer)
                   .option("checkpointLocation", checkpoint))
     return writer
 

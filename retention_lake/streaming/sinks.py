@@ -59,7 +59,7 @@ class KeepLowestSink:
 
     Each batch logs its best row per key; readers merge the log by taking
     the lowest ``order`` per key, which is exact whatever order the rows
-    arrive in.  ``compact`` rewrites the merged table when the log grows.
+    arrive in.
     """
 
     def __init__(self, sink: str, key: Sequence[str], order: str):
