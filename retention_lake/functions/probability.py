@@ -10,96 +10,68 @@ fractions to double precision.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10_000
-
-
-def _lower_gamma_series(a: float, x: float) -> float:
-    """P(a, x) by its power series (good for x < a + 1)."""
-    term = 1.0 / a
-    total = term
-    k = a
-    for _ in range(_MAX_ITER):
-        k += 1.0
-        term *= x / k
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _upper_gamma_fraction(a: float, x: float) -> float:
-    """Q(a, x) by its continued fraction, modified Lentz method (good for x >= a + 1)."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+_DEEPEST = 1 << 16
+
+
+def _settled(value: Callable[[int], float]) -> float:
+    """``value(depth)`` of a series or fraction, with the depth doubled until the value stops changing."""
+    depth, last = 16, value(16)
+    while depth < _DEEPEST:
+        depth *= 2
+        deeper = value(depth)
+        if abs(deeper - last) <= 1e-15 * abs(deeper):
+            return deeper
+        last = deeper
+    return last
 
 
 def gamma_q(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma Q(a, x)."""
+    """Regularized upper incomplete gamma Q(a, x).
+
+    Below x = a + 1 from the power series of its complement,
+    1 + x/(a+1) (1 + x/(a+2) (1 + ...)), above it from the continued fraction
+    x+1-a - 1(1-a)/(x+3-a - 2(2-a)/(x+5-a - ...)).
+    """
     if x <= 0:
         return 1.0
-    if x < a + 1.0:
-        return 1.0 - _lower_gamma_series(a, x)
-    return _upper_gamma_fraction(a, x)
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+    weight = math.exp(a * math.log(x) - x - math.lgamma(a))
+
+    def series(depth: int) -> float:
+        total = 1.0
+        for k in range(depth, 0, -1):
+            total = 1.0 + total * x / (a + k)
+        return total
+
+    def fraction(depth: int) -> float:
+        rest = x + 2 * depth + 1 - a
+        for k in range(depth, 0, -1):
+            rest = x + 2 * k - 1 - a - k * (k - a) / rest
+        return rest
+
+    return 1.0 - weight / a * _settled(series) if x < a + 1.0 else weight / _settled(fraction)
 
 
 def beta_inc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
+    """Regularized incomplete beta I_x(a, b), by its continued fraction 1 + d1/(1 + d2/(1 + ...))."""
     if x <= 0:
         return 0.0
     if x >= 1:
         return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
+    if x > (a + 1.0) / (a + b + 2.0):  # the fraction settles faster for the complement
+        return 1.0 - beta_inc(b, a, 1.0 - x)
+
+    def fraction(depth: int) -> float:
+        rest = 1.0
+        for k in range(depth, 0, -1):
+            m = k // 2
+            top = -(a + m) * (a + b + m) if k % 2 else m * (b - m)
+            rest = 1.0 + top * x / ((a + k - 1) * (a + k)) / rest
+        return rest
+
+    log_weight = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    return math.exp(log_weight) / (a * _settled(fraction))
 
 
 def chi2_sf(stat: float, dof: float) -> float:

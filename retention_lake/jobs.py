@@ -170,7 +170,7 @@ def session_length_histogram(spark, sf_dir):
 
 
 def accuracy_histogram(spark, sf_dir):
-    sessions = act.distinct_rows(_src(spark, sf_dir).sessions, "session_id")
+    sessions = act.distinct_rows(_src(spark, sf_dir).sessions, "session_id", "accuracy_percentage")
     return dist.histogram(sessions, "accuracy_percentage", 50)
 
 
@@ -283,24 +283,28 @@ def approx_daily_active_users(spark, sf_dir):
 
 def approx_session_length_quantiles(spark, sf_dir):
     s = _src(spark, sf_dir)
-    metrics = act.distinct_rows(s.sessions, "session_id").select(
+    metrics = act.distinct_rows(s.sessions, "session_id", "skill_practiced", "session_start", "session_end").select(
         "skill_practiced", eng.session_minutes().alias("session_minutes"))
     return feat.approx_quantiles_by(metrics, "session_minutes", "skill_practiced")
 
 
+def _trained_churn_model(spark, sf_dir) -> model.ChurnModel:
+    """Write the features once, since fitting, testing and scoring each read them, then train."""
+    root = new_work_dir(spark, "churn_model")
+    user_features(spark, sf_dir).write.parquet(f"{root}/features")
+    return model.train_churn_model(spark.read.parquet(f"{root}/features"), _src(spark, sf_dir).churn_labels, root)
+
+
 def churn_risk_model(spark, sf_dir):
-    """Train the churn classifier, save it, and return every user's churn score."""
-    s = _src(spark, sf_dir)
-    features = user_features(spark, sf_dir)
-    trained = model.train_churn_model(features, s.churn_labels, new_work_dir(spark, "churn_model"))
-    return trained.scores
+    """Train the churn classifier, save it with its holdout AUC, and return every user's churn score."""
+    return _trained_churn_model(spark, sf_dir).scores
 
 
 def churn_model_fairness(spark, sf_dir):
+    """Errors of the churn classifier per user group, over users that it wasn't trained on."""
     s = _src(spark, sf_dir)
-    features = user_features(spark, sf_dir)
-    trained = model.train_churn_model(features, s.churn_labels)
-    return model.churn_model_fairness(trained.scores, s.churn_labels, s.users)
+    unseen = _trained_churn_model(spark, sf_dir).scores.where(model.is_holdout())
+    return model.churn_model_fairness(unseen, s.churn_labels, s.users)
 
 
 def notification_uplift(spark, sf_dir):
@@ -389,8 +393,14 @@ def _new_warehouse(spark, name) -> Warehouse:
 
 
 def dim_date(spark, sf_dir):
+    """Write the calendar, and beside it a report of the source dates that it doesn't cover."""
+    s = _src(spark, sf_dir)
     wh = _new_warehouse(spark, "warehouse")
-    return loads.ensure_dim_date(wh)
+    calendar = loads.ensure_dim_date(wh)
+    dims.dates_outside(calendar, {
+        "daily_activity": (s.daily_activity, "activity_date"), "sessions": (s.sessions, "session_start"),
+        "notifications": (s.notifications, "sent_date")}).write.parquet(f"{wh.root}/dates_outside_calendar")
+    return calendar
 
 
 def dim_language_load(spark, sf_dir):

@@ -24,10 +24,13 @@ def user_signups(users: DataFrame, require_signup: bool = False) -> DataFrame:
     return out.where(F.col("signup_date").isNotNull()) if require_signup else out
 
 
-def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Drop exact repeats.  When rows equal in ``key`` are known to be copies,
-    deduplicating on the key alone gives the same rows with a narrower shuffle key."""
-    return df.dropDuplicates([key]) if key else df.distinct()
+def distinct_rows(df: DataFrame, key: str, *columns: str) -> DataFrame:
+    """``key`` and ``columns`` of the distinct rows of ``df``, whose repeated keys are exact repeats.
+
+    All columns are grouped by, so Spark removes repeats by hash and shuffles
+    no column that isn't named.
+    """
+    return df.select(key, *columns).distinct()
 
 
 def active_days(activity: DataFrame) -> DataFrame:
@@ -110,7 +113,8 @@ def densify_daily(users: DataFrame, activity: DataFrame,
     calendar = (user_signups(users, require_signup=True)
                 .where(F.col("signup_date") <= as_of_c)
                 .select("user_id", F.explode(F.sequence("signup_date", as_of_c)).alias("activity_date")))
-    sums = (distinct_rows(activity, "activity_id").where(F.col("user_id").isNotNull())
+    sums = (distinct_rows(activity, "activity_id", "user_id", "activity_date", "lessons_completed", "xp_gained",
+                          "time_spent_minutes").where(F.col("user_id").isNotNull())
             .groupBy("user_id", "activity_date")
             .agg(F.sum("lessons_completed").alias("l"), F.sum("xp_gained").alias("x"),
                  F.sum("time_spent_minutes").alias("t")))

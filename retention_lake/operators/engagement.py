@@ -15,14 +15,14 @@ NOTIFICATION_DIMENSIONS = ("channel", "notification_type")
 
 def notifications_per_user(notifications: DataFrame) -> DataFrame:
     """Notifications per user over distinct rows, whatever the channel; most notified first."""
-    return (distinct_rows(notifications, "notification_id").where(F.col("user_id").isNotNull())
+    return (distinct_rows(notifications, "notification_id", "user_id").where(F.col("user_id").isNotNull())
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("notifications"))
             .orderBy(F.desc("notifications"), F.asc("user_id")))
 
 
 def notification_exposure(users: DataFrame, labels: DataFrame, notifications: DataFrame) -> DataFrame:
     """Per labelled user: churn flag, retention, and notifications with a known channel (0 if none)."""
-    known = (distinct_rows(notifications, "notification_id")
+    known = (distinct_rows(notifications, "notification_id", "user_id", "channel")
              .where(F.col("channel").isNotNull() & F.col("user_id").isNotNull())
              .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
     labelled = labels.join(users.select("user_id").distinct(), "user_id", "left_semi")
@@ -40,14 +40,14 @@ def _stack_dimensions(df: DataFrame, dims: Sequence[str], keep: Sequence[str]) -
 
 def open_rate_by(notifications: DataFrame, dims: Sequence[str] = NOTIFICATION_DIMENSIONS) -> DataFrame:
     """Share of notifications opened, per channel and per notification type."""
-    rows = distinct_rows(notifications, "notification_id").where(F.col("opened").isNotNull())
+    rows = distinct_rows(notifications, "notification_id", "opened", *dims).where(F.col("opened").isNotNull())
     return (_stack_dimensions(rows, dims, ["opened"]).groupBy("dimension", "value")
             .agg(F.count(F.lit(1)).alias("sends"), F.avg(flag_as_int("opened")).alias("open_rate")))
 
 
 def click_through_by(notifications: DataFrame, dims: Sequence[str] = NOTIFICATION_DIMENSIONS) -> DataFrame:
     """Clicks per send and per open, per channel and per notification type."""
-    rows = distinct_rows(notifications, "notification_id")
+    rows = distinct_rows(notifications, "notification_id", "opened", "clicked", *dims)
     agg = (_stack_dimensions(rows, dims, ["opened", "clicked"]).groupBy("dimension", "value")
            .agg(F.count(F.lit(1)).alias("sends"),
                 F.count(F.when(F.col("opened"), 1)).alias("opens"),
@@ -59,14 +59,15 @@ def click_through_by(notifications: DataFrame, dims: Sequence[str] = NOTIFICATIO
 
 def skill_session_counts(sessions: DataFrame) -> DataFrame:
     """Sessions per skill practiced (exact text), most frequent first."""
-    return (distinct_rows(sessions, "session_id").where(F.col("skill_practiced").isNotNull())
+    return (distinct_rows(sessions, "session_id", "skill_practiced").where(F.col("skill_practiced").isNotNull())
             .groupBy("skill_practiced").agg(F.count(F.lit(1)).alias("sessions"))
             .orderBy(F.desc("sessions"), F.asc("skill_practiced")))
 
 
 def session_metrics(sessions: DataFrame) -> DataFrame:
     """Per distinct session: length in minutes, and accuracy bounded to 50-100."""
-    return distinct_rows(sessions, "session_id").select(
+    rows = distinct_rows(sessions, "session_id", "user_id", "session_start", "session_end", "accuracy_percentage")
+    return rows.select(
         "session_id", "user_id", session_minutes().alias("session_minutes"),
         clamp("accuracy_percentage", 50.0, 100.0).cast("double").alias("accuracy_clamped"))
 
@@ -78,16 +79,16 @@ def daily_engagement_summary(activity: DataFrame, sessions: DataFrame,
     Each table is reduced to one row per day first; the three small daily
     tables are then combined by a union and one aggregation.
     """
-    act = distinct_rows(activity, "activity_id")
+    act = distinct_rows(activity, "activity_id", "user_id", "activity_date", "lessons_completed", "xp_gained")
     day_users = (act.where(F.col("user_id").isNotNull() & (F.col("lessons_completed") > 0))
                  .select("user_id", F.col("activity_date").alias("day")).distinct()
                  .groupBy("day").agg(F.count(F.lit(1)).alias("active_users")))
     day_totals = act.groupBy(F.col("activity_date").alias("day")).agg(
         F.sum("lessons_completed").alias("lessons"), F.sum("xp_gained").alias("xp"))
-    day_sessions = (distinct_rows(sessions, "session_id")
+    day_sessions = (distinct_rows(sessions, "session_id", "session_start")
                     .groupBy(F.to_date("session_start").alias("day"))
                     .agg(F.count(F.lit(1)).alias("sessions")))
-    day_notes = (distinct_rows(notifications, "notification_id")
+    day_notes = (distinct_rows(notifications, "notification_id", "sent_date", "opened", "clicked")
                  .groupBy(F.to_date("sent_date").alias("day"))
                  .agg(F.count(F.lit(1)).alias("notifications"),
                       F.count(F.when(F.col("opened"), 1)).alias("opened"),
@@ -123,7 +124,8 @@ def course_enrolment_summary(user_courses: DataFrame, courses: DataFrame,
 
 def click_rates_per_user(notifications: DataFrame) -> DataFrame:
     """Per user: notifications, and shares opened and clicked among non-NULL flags."""
-    return (distinct_rows(notifications, "notification_id").where(F.col("user_id").isNotNull())
+    return (distinct_rows(notifications, "notification_id", "user_id", "opened", "clicked")
+            .where(F.col("user_id").isNotNull())
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("notifications"),
                                     F.avg(flag_as_int("opened")).alias("open_rate"),
                                     F.avg(flag_as_int("clicked")).alias("click_rate")))

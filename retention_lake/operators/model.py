@@ -44,11 +44,12 @@ class ChurnModel:
     holdout_auc: float
 
 
-def train_churn_model(features: DataFrame, labels: DataFrame, model_path: str | None = None) -> ChurnModel:
+def train_churn_model(features: DataFrame, labels: DataFrame, folder: str | None = None) -> ChurnModel:
     """Fit a churn classifier on non-holdout labelled users and score every feature row.
 
-    Returns the fitted pipeline (saved to ``model_path`` when given), the
-    scores (``user_id, churn_score``) and the holdout ROC AUC.
+    Returns the fitted pipeline, the scores (``user_id, churn_score``) and the
+    holdout ROC AUC.  With a ``folder``, the pipeline is saved there as
+    ``model`` and the AUC as the one-row table ``quality``.
     """
     prepared = _prepare(features)
     labelled = (prepared.join(labels.where(F.col("churn_flag").isNotNull())
@@ -65,10 +66,11 @@ def train_churn_model(features: DataFrame, labels: DataFrame, model_path: str |
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                         metricName="areaUnderROC").evaluate(model.transform(holdout))
+    if folder:
+        model.save(f"{folder}/model")
+        features.sparkSession.createDataFrame([(auc,)], "holdout_auc double").write.parquet(f"{folder}/quality")
     scores = model.transform(prepared).select(
         "user_id", vector_to_array("probability").getItem(1).alias("churn_score"))
     return ChurnModel(model, scores, auc)

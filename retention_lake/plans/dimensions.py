@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,14 @@ def dim_date(spark: SparkSession, start: str | dt.date = "2020-01-01",
     return days.select(date_key("full_date").alias("date_id"), "full_date", *date_parts("full_date"))
 
 
+def dates_outside(calendar: DataFrame, sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Dates that the calendar lacks, as ``table_name, full_date, rows``; sources are (rows, date column)."""
+    days = [df.groupBy(F.to_date(col).alias("full_date")).agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), "full_date", "rows") for name, (df, col) in sources.items()]
+    found = reduce(DataFrame.unionByName, days).where(F.col("full_date").isNotNull())
+    return found.join(calendar.select("full_date"), "full_date", "left_anti").select("table_name", "full_date", "rows")
+
+
 def max_key(dim: DataFrame | None, sk: str):
     """The largest surrogate key of ``dim`` as a scalar column (0 when empty)."""
     if dim is None:

@@ -86,6 +86,7 @@ class FactLoad:
     event_date: str          # a date or timestamp column of the source, for slicing
     event_ts: Callable[[], Column]  # the event time recorded as the high-water mark
     build: Callable[[DataFrame], DataFrame]
+    fallback: str | None = None  # sliced by where event_date is NULL
 
 
 def read_watermark(state: DataFrame | None, job: str, table: str) -> dt.datetime:
@@ -122,37 +123,49 @@ def clustered(facts: DataFrame, spark, user_col: str = "user_sk") -> DataFrame:
             .sortWithinPartitions("month", user_col))
 
 
-def incremental_slice(df: DataFrame, col: str, since: dt.datetime) -> DataFrame:
-    """Rows at or after ``since`` by a date or timestamp column, as a literal filter the scan can push."""
-    dtype = dict(df.dtypes)[col]
-    bound = F.lit(since.date()) if dtype == "date" else ntz_literal(since)
-    return df.where(F.col(col) >= bound)
+def incremental_slice(df: DataFrame, col: str, since: dt.datetime, fallback: str | None = None) -> DataFrame:
+    """Rows at or after ``since`` by a date or timestamp column, as a literal filter the scan can push.
+
+    Where ``col`` is NULL, ``fallback`` decides, if given.
+    """
+    def reached(name: str) -> Column:
+        return F.col(name) >= (F.lit(since.date()) if dict(df.dtypes)[name] == "date" else ntz_literal(since))
+    if fallback is None:
+        return df.where(reached(col))
+    return df.where(reached(col) | (F.col(col).isNull() & reached(fallback)))
 
 
 def load_fact(wh: Warehouse, spec: FactLoad, source: DataFrame, job: str, run_ts: dt.datetime,
-              lookback_days: int = 31) -> tuple[int, dt.datetime]:
-    """Append new source rows to a fact and record the load; returns (rows appended, new mark)."""
+              lookback_days: int | None = 31) -> tuple[int, dt.datetime]:
+    """Append new source rows to a fact and record the load; returns (rows appended, new mark).
+
+    Rows more than ``lookback_days`` behind the mark are not looked at; with
+    None, all rows are.
+    """
     state = wh.read(STATE_TABLE)
     mark = read_watermark(state, job, spec.table)
-    since = mark - dt.timedelta(days=lookback_days) if mark > FLOOR else FLOOR
-    candidates = incremental_slice(source, spec.event_date, since).dropDuplicates([spec.source_key])
-    stored = wh.read_fact(spec.table)
+    since = FLOOR if lookback_days is None or mark == FLOOR else mark - dt.timedelta(days=lookback_days)
+    recent = incremental_slice(source, spec.event_date, since, spec.fallback)
+    candidates = recent.distinct()
+
+    def stored_months() -> DataFrame | None:
+        stored = wh.read_fact(spec.table)
+        return None if stored is None else stored.where(F.col("month") >= since.year * 100 + since.month)
+
+    stored = stored_months()
+    before = 0 if stored is None else stored.count()
     if stored is not None:
-        recent = stored.where((F.col("month") >= since.year * 100 + since.month)
-                              & (F.col("date_id") >= date_key(F.lit(since.date()))))
-        candidates = candidates.join(recent.select(F.col(spec.fact_key).alias(spec.source_key)),
+        candidates = candidates.join(stored.select(F.col(spec.fact_key).alias(spec.source_key)),
                                      spec.source_key, "left_anti")
-    # Count and high-water mark come from one aggregate over the persisted candidates;
-    # the same rows are then built and appended.
-    candidates = candidates.persist()
-    metrics = candidates.agg(F.count(F.lit(1)).alias("rows"), F.max(spec.event_ts()).alias("hw")).first()
-    appended = int(metrics["rows"] or 0)
-    if appended:
-        built = spec.build(candidates).withColumn("month", month_of())
-        out = clustered(built, wh.spark, "user_id" if "user_id" in built.columns else "user_sk")
-        wh.append_fact(spec.table, out, partition_by=["month"])
-    candidates.unpersist()
-    high = max(mark, metrics["hw"]) if metrics["hw"] is not None else mark
+    built = spec.build(candidates).withColumn("month", month_of())
+    out = clustered(built, wh.spark, "user_id" if "user_id" in built.columns else "user_sk")
+    wh.append_fact(spec.table, out, partition_by=["month"])
+    # Counting by month folder reads file footers only, and the newest event time a single column,
+    # so the rows needn't be kept in memory or on disk for either.
+    written = stored_months()
+    appended = 0 if written is None else written.count() - before
+    newest = recent.agg(F.max(spec.event_ts()).cast("timestamp_ntz").alias("hw")).first()["hw"]
+    high = mark if newest is None else max(mark, newest)
     new_state = record_load(wh.spark, state, job, spec.table, high, appended, run_ts)
     wh.write_version(STATE_TABLE, new_state)
     return appended, high

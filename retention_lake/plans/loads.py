@@ -17,8 +17,8 @@ from ..functions.columns import date_key
 from .dimensions import (current_user_keys, dim_date, load_dim_course, load_dim_device,
                          load_dim_language, load_dim_notification_type, prepare_user_source,
                          scd1_hashed_merge, scd2_merge)
-from .facts import (STATE_TABLE, FactLoad, clustered, daily_activity_fact, load_fact, month_of,
-                    notification_fact, session_fact)
+from .facts import (FLOOR, STATE_TABLE, FactLoad, clustered, daily_activity_fact, incremental_slice, load_fact,
+                    month_of, notification_fact, session_fact)
 from .store import Warehouse
 
 AS_OF = dt.datetime(2025, 8, 31)
@@ -58,8 +58,12 @@ def refresh_lookups(wh: Warehouse, src: Sources) -> None:
     wh.write_version("dim_course", load_dim_course(wh.read("dim_course"), src.courses, lang))
     for extract in src.user_extracts:
         wh.write_version("dim_device", load_dim_device(wh.read("dim_device"), extract.rows))
+    refresh_notification_types(wh, src.notifications)
+
+
+def refresh_notification_types(wh: Warehouse, notifications: DataFrame) -> None:
     wh.write_version("dim_notification_type",
-                     load_dim_notification_type(wh.read("dim_notification_type"), src.notifications))
+                     load_dim_notification_type(wh.read("dim_notification_type"), notifications))
 
 
 def refresh_dim_user_scd2(wh: Warehouse, extracts: Sequence[UserExtract]) -> dict[dt.datetime, DataFrame]:
@@ -92,8 +96,8 @@ def fact_loads(wh: Warehouse, src: Sources, run_ts: dt.datetime) -> list[tuple[F
                   lambda rows: daily_activity_fact(rows, user_keys, src.churn_labels, run_ts)),
          src.daily_activity),
         (FactLoad("fact_session", "session_id", "fact_session_sk", "session_start",
-                  lambda: F.col("session_start"),
-                  lambda rows: session_fact(rows, user_keys, src.user_courses, run_ts)),
+                  lambda: F.coalesce("session_start", "session_end"),
+                  lambda rows: session_fact(rows, user_keys, src.user_courses, run_ts), "session_end"),
          src.sessions),
         (FactLoad("fact_notification", "notification_id", "fact_notification_sk", "sent_date",
                   lambda: F.col("sent_date"),
@@ -103,14 +107,20 @@ def fact_loads(wh: Warehouse, src: Sources, run_ts: dt.datetime) -> list[tuple[F
 
 
 def gold_load(wh: Warehouse, src: Sources, run_ts: dt.datetime, job: str = "gold_load",
-              lookback_days: int = 31, only: str | None = None) -> DataFrame:
+              lookback_days: int | None = 31, only: str | None = None) -> DataFrame:
     """The full warehouse run: calendar and dimensions, three facts, one state row per fact.
 
     Each fact's state row is written after the fact itself.  ``only`` limits
-    the run to one fact.  Returns the load-state table.
+    the run to one fact and the dimensions it is keyed by.  Rows that arrive
+    more than ``lookback_days`` behind the high-water mark are left to a
+    reconciling run, which looks at all rows: ``lookback_days=None``
+    (``late_rows`` lists them).  Returns the load-state table.
     """
-    ensure_dim_date(wh)
-    refresh_lookups(wh, src)
+    if only is None:
+        ensure_dim_date(wh)
+        refresh_lookups(wh, src)
+    elif only == "fact_notification":
+        refresh_notification_types(wh, src.notifications)
     src.rejected.update({str(k): v for k, v in refresh_dim_user_scd2(wh, src.user_extracts).items()})
     for spec, source in fact_loads(wh, src, run_ts):
         if only and spec.table != only:
@@ -119,6 +129,22 @@ def gold_load(wh: Warehouse, src: Sources, run_ts: dt.datetime, job: str = "gold
     return wh.read(STATE_TABLE).where(F.col("job_name") == job)
 
 
+def late_rows(wh: Warehouse, src: Sources) -> DataFrame:
+    """Source rows that no fact load has stored, as ``table_name, source_key``.
+
+    After a load these are the rows that came in behind its lookback.  All
+    keys are compared, so run this as an audit rather than with every load.
+    """
+    missing = []
+    for spec, source in fact_loads(wh, src, FLOOR):
+        keys = incremental_slice(source, spec.event_date, FLOOR, spec.fallback).select(
+            F.lit(spec.table).alias("table_name"), F.col(spec.source_key).alias("source_key")).distinct()
+        stored = wh.read_fact(spec.table)
+        missing.append(keys if stored is None else keys.join(
+            stored.select(F.col(spec.fact_key).alias("source_key")), "source_key", "left_anti").select(keys.columns))
+    return missing[0].unionByName(missing[1]).unionByName(missing[2])
+
+
 FACT_KEYS = {
     "fact_daily_activity": ("daily_activity", ("activity_date", "user_id"), "activity_date"),
     "fact_session": ("sessions", ("session_id",), "session_start"),
@@ -149,21 +175,33 @@ def append_missing_facts(wh: Warehouse, sources: Mapping[str, DataFrame]) -> Dat
     for table, (source_name, keys, _) in FACT_KEYS.items():
         stored = wh.read_fact(table)
         before = 0 if stored is None else stored.count()
-        new = missing_rows(sources[source_name], stored, keys).persist()
-        inserted = new.count()
-        if inserted:
-            wh.append_fact(table, new)
-        new.unpersist()
-        report.append((table, before, inserted, before + inserted))
+        wh.append_fact(table, missing_rows(sources[source_name], stored, keys))
+        after = wh.read_fact(table).count()
+        report.append((table, before, after - before, after))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_inserted bigint, "
                                          "rows_after bigint")
 
 
+def with_dimension_keys(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Add the date and user keys to a fact's source rows, and the type key to notifications.
+
+    A session's day is that of its start, else of its end.  A key is NULL
+    when the dimension lacks the value.
+    """
+    day = F.coalesce("session_start", "session_end") if table == "fact_session" else F.col(FACT_KEYS[table][2])
+    keyed = (rows.join(wh.read("dim_user").select("user_id", "user_sk"), "user_id", "left")
+             .withColumn("date_id", date_key(F.to_date(day))))
+    if table == "fact_notification":
+        keyed = keyed.join(wh.read("dim_notification_type"), "notification_type", "left")
+    return keyed
+
+
 def simplified_load(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date],
                     seed: str | None = None) -> DataFrame:
     """The alternative run: type-1 dimensions, hashed user dimension, key-based fact top-ups.
 
-    Returns each target table's row count after the run.
+    Facts hold the source columns and the keys of the dimensions.  Returns
+    each target table's row count after the run.
     """
     spark = wh.spark
     ensure_dim_date(wh)
@@ -176,7 +214,7 @@ def simplified_load(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date],
     for table, (source_name, keys, _) in FACT_KEYS.items():
         source = {"daily_activity": src.daily_activity, "sessions": src.sessions,
                   "notifications": src.notifications}[source_name]
-        wh.append_fact(table, missing_rows(source, wh.read_fact(table), keys))
+        wh.append_fact(table, with_dimension_keys(wh, table, missing_rows(source, wh.read_fact(table), keys)))
     counts = []
     for table in ("dim_date", "dim_language", "dim_course", "dim_device", "dim_notification_type", "dim_user"):
         counts.append(wh.read(table).select(F.lit(table).alias("table_name"), F.lit(1).alias("__one")))

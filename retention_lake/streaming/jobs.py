@@ -18,14 +18,10 @@ from . import pipelines
 RUNS = 2
 
 
-def _dimensions(spark: SparkSession, s: Sources) -> Warehouse:
+def _user_dimension(spark: SparkSession, s: Sources) -> Warehouse:
     wh = Warehouse(spark, new_work_dir(spark, "stream_dims"))
-    src = loads.Sources(s.languages, s.courses,
-                        [loads.UserExtract(s.users, dt.datetime(2025, 8, 31)),
-                         loads.UserExtract(s.users_next, dt.datetime(2025, 9, 1))],
-                        s.user_courses, s.daily_activity, s.sessions, s.notifications, s.churn_labels)
-    loads.refresh_lookups(wh, src)
-    loads.refresh_dim_user_scd2(wh, src.user_extracts)
+    loads.refresh_dim_user_scd2(wh, [loads.UserExtract(s.users, dt.datetime(2025, 8, 31)),
+                                     loads.UserExtract(s.users_next, dt.datetime(2025, 9, 1))])
     return wh
 
 
@@ -40,7 +36,8 @@ def stream_daily_notification_metrics(spark: SparkSession, sf_dir: str) -> DataF
 
 def stream_notification_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = Sources(spark, sf_dir)
-    wh = _dimensions(spark, s)
+    wh = _user_dimension(spark, s)
+    loads.refresh_notification_types(wh, s.notifications)
     root = new_work_dir(spark, "notification_facts")
     run_ts = dt.datetime.now().replace(microsecond=0)
     for _ in range(RUNS):
@@ -53,7 +50,7 @@ def stream_notification_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_session_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = Sources(spark, sf_dir)
-    wh = _dimensions(spark, s)
+    wh = _user_dimension(spark, s)
     root = new_work_dir(spark, "session_facts")
     run_ts = dt.datetime.now().replace(microsecond=0)
     for _ in range(RUNS):

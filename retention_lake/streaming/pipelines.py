@@ -84,7 +84,7 @@ def start_session_facts(spark: SparkSession, source_path: str, user_keys: DataFr
 
 def start_activity_upsert(spark: SparkSession, source_path: str, sink: str, checkpoint: str) -> KeepLowestSink:
     """Daily activity keyed by (user_id, activity_date); the lowest activity_id per key is kept."""
-    writer = KeepLowestSink(sink, ["user_id", "activity_date"], "activity_id")
+    writer = KeepLowestSink(sink, ["user_id", "activity_date"], "activity_id", "activity_date")
     rows = file_stream(spark, source_path, "daily_activity").where(F.col("user_id").isNotNull()).drop(
         "leaderboard_rank")
     run_available(rows.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint))

@@ -57,23 +57,40 @@ class InsertIfAbsentSink:
 class KeepLowestSink:
     """foreachBatch writer for a keyed table keeping, per key, the row with the lowest ``order`` value.
 
-    Each batch logs its best row per key; readers merge the log by taking
-    the lowest ``order`` per key, which is exact whatever order the rows
-    arrive in.
+    ``date`` is the key column that tells a row's month.  A batch is merged
+    with the stored rows of the months it touches, and those months are
+    written anew in the batch's folder; a month's current rows are those of
+    the last batch that wrote it.  A replayed batch merges with what came
+    before it and replaces its own folder.  Former versions of a month stay
+    on disk.
     """
 
-    def __init__(self, sink: str, key: Sequence[str], order: str):
+    def __init__(self, sink: str, key: Sequence[str], order: str, date: str):
         self.sink = sink.rstrip("/")
         self.key = list(key)
         self.order = order
+        self.date = date
 
     def _best(self, df: DataFrame) -> DataFrame:
         w = Window.partitionBy(*self.key).orderBy(F.col(self.order).asc())
         return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
+    def _current(self, stored: DataFrame) -> DataFrame:
+        latest = stored.groupBy("month").agg(F.max("batch_id").alias("batch_id"))  # one row per month
+        return stored.join(F.broadcast(latest), ["month", "batch_id"], "left_semi").drop("batch_id")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._best(batch).write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+        month = F.coalesce(F.year(self.date) * 100 + F.month(self.date), F.lit(0)).cast("int")
+        rows = batch.withColumn("month", month)
+        months = [r["month"] for r in rows.select("month").distinct().collect()]  # bounded by the calendar
+        if not months:
+            return
+        stored = read_log(batch.sparkSession, self.sink)
+        if stored is not None:
+            earlier = stored.where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
+            rows = rows.unionByName(self._current(earlier))
+        self._best(rows).write.mode("overwrite").partitionBy("month").parquet(f"{self.sink}/batch_id={batch_id}")
 
     def result(self, spark: SparkSession) -> DataFrame | None:
         stored = read_log(spark, self.sink)
-        return None if stored is None else self._best(stored.drop("batch_id"))
+        return None if stored is None else self._current(stored).drop("month")

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from retention_lake import jobs
-from retention_lake.operators import quality
+from retention_lake.operators import model, quality
 from retention_lake.session import new_work_dir
 from retention_lake.sources.ingest import ingest_sources
+from retention_lake.sources.schemas import PROFILED_TABLES
 from retention_lake.sources.tables import Sources
 
 
@@ -73,11 +75,26 @@ def test_approx_quantiles_rank_error(spark, sf001):
         assert abs(rank - r.quantile * len(vals)) <= 0.01 * len(vals) + 1
 
 
-@pytest.mark.parametrize("scale", ["sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_churn_model_holdout_auc(spark, data_root, scale):
-    from retention_lake.operators import model
-    folder = str(data_root / scale)
-    trained = model.train_churn_model(jobs.user_features(spark, folder), Sources(spark, folder).churn_labels)
-    assert trained.holdout_auc >= 0.85
-    scores = trained.scores
-    assert scores.where("churn_score < 0 OR churn_score > 1").count() == 0
+    folder, root = str(data_root / scale), new_work_dir(spark, "model_test")
+    trained = model.train_churn_model(jobs.user_features(spark, folder), Sources(spark, folder).churn_labels, root)
+    assert spark.read.parquet(f"{root}/quality").first().holdout_auc == trained.holdout_auc >= 0.85
+    assert trained.scores.where("churn_score < 0 OR churn_score > 1").count() == 0
+
+
+def test_fairness_covers_only_users_the_model_has_not_seen(spark, sf001):
+    s = Sources(spark, sf001)
+    unseen = s.churn_labels.where("churn_flag IS NOT NULL").where(model.is_holdout()).join(
+        s.users.where("is_premium IS NOT NULL").select("user_id").distinct(), "user_id", "left_semi").count()
+    groups = jobs.churn_model_fairness(spark, sf001).where("dimension = 'is_premium'").collect()
+    assert sum(r.users for r in groups) == unseen
+
+
+def test_null_profile_matches_the_files(spark, odd_dir):
+    got = {(r.table_name, r.column_name): (r.null_count, r.non_null_count) for r in jobs.null_profile(spark, odd_dir).collect()}
+    want = {}
+    for name in PROFILED_TABLES:
+        table = pq.read_table(f"{odd_dir}/{name}.parquet")
+        want |= {(name, c): (table[c].null_count, len(table) - table[c].null_count) for c in table.column_names}
+    assert got == want

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from retention_lake import jobs
 from retention_lake.plans import loads
+from retention_lake.plans.dimensions import dates_outside, dim_date
 from retention_lake.plans.facts import DAILY_FACT_COLUMNS, NOTIFICATION_FACT_COLUMNS
 from retention_lake.plans.store import Warehouse
 from retention_lake.session import new_work_dir
 from retention_lake.sources.tables import Sources
 from retention_lake.streaming import jobs as stream_jobs
+from retention_lake.streaming.sinks import KeepLowestSink
 
 RUN = dt.datetime(2026, 1, 1)
 
@@ -96,3 +98,59 @@ def test_stream_metrics_equal_batch_counts(spark, odd_dir):
         F.count(F.lit(1)).alias("sends"), F.count(F.when(F.col("opened"), 1)).alias("opens"),
         F.count(F.when(F.col("clicked"), 1)).alias("clicks"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_late_rows_are_listed_then_loaded_by_a_reconciling_run(spark, odd_dir):
+    """Activity before March arrives after the rest, far behind the mark."""
+    wh = Warehouse(spark, new_work_dir(spark, "wh_late"))
+    march, fact = F.lit(dt.date(2025, 3, 1)), "fact_daily_activity"
+    loads.gold_load(wh, _sources(spark, odd_dir, F.col("activity_date") >= march), RUN, only=fact)
+    every = _sources(spark, odd_dir)
+    loads.gold_load(wh, every, RUN, only=fact)
+    late = {r.source_key for r in loads.late_rows(wh, every).where(F.col("table_name") == fact).collect()}
+    assert late == {r[0] for r in every.daily_activity.where(F.col("activity_date") < march).select("activity_id").collect()}
+    assert late
+    state = loads.gold_load(wh, every, RUN, lookback_days=None, only=fact).first()
+    assert state.last_rows_processed == len(late)
+    assert loads.late_rows(wh, every).where(F.col("table_name") == fact).count() == 0
+    assert wh.read_fact(fact).count() == every.daily_activity.distinct().count()
+
+
+def test_session_fact_keeps_source_values(spark, odd_dir):
+    got = jobs.fact_session_load(spark, odd_dir)
+    same = ["session_id", "session_start", "session_end", "exercises_completed", "accuracy_percentage",
+            "skill_practiced", "hearts_lost", "gems_earned"]
+    s = Sources(spark, odd_dir)
+    assert sorted(map(repr, got.select(*same).collect())) == sorted(map(repr, s.sessions.distinct().select(*same).collect()))
+    assert got.where("date_id <> CAST(date_format(coalesce(session_start, session_end), 'yyyyMMdd') AS INT)").count() == 0
+    known = s.sessions.distinct().join(s.user_courses.select("user_course_id").distinct(), "user_course_id", "left_semi")
+    assert got.where("user_course_sk IS NOT NULL").count() == known.count()
+
+
+def test_simplified_facts_join_the_dimensions_by_key(spark, odd_dir):
+    wh, src = Warehouse(spark, new_work_dir(spark, "wh_simple")), _sources(spark, odd_dir)
+    dates = [dt.date(2025, 8, 31), dt.date(2025, 9, 1)]
+    counts = {r.table_name: r.row_count for r in loads.simplified_load(wh, src, dates).collect()}
+    assert counts["fact_notification"] == src.notifications.where("notification_id IS NOT NULL").distinct().count()
+    users, notes = wh.read("dim_user").select("user_sk", F.col("user_id").alias("u")), wh.read_fact("fact_notification")
+    joined = notes.join(users, "user_sk").join(wh.read("dim_date"), "date_id").join(
+        wh.read("dim_notification_type").withColumnRenamed("notification_type", "t"), "notification_type_sk")
+    assert joined.where("u = user_id AND full_date = date(sent_date) AND t = notification_type").count() == joined.count() > 0
+    assert {r.table_name: r.row_count for r in loads.simplified_load(wh, src, dates).collect()} == counts
+
+
+def test_keyed_stream_table_holds_one_row_per_key_after_each_batch(spark):
+    sink = KeepLowestSink(new_work_dir(spark, "keyed"), ["user_id", "day"], "id", "day")
+    jan, feb = dt.date(2025, 1, 5), dt.date(2025, 2, 5)
+    first, second = [(1, jan, 5), (1, jan, 7), (2, jan, 3)], [(1, jan, 4), (2, jan, 8), (1, feb, 9)]
+    for batch_id, rows, want in ((0, first, [(1, jan, 5), (2, jan, 3)]),
+                                 (1, second, [(1, jan, 4), (1, feb, 9), (2, jan, 3)]),
+                                 (1, second, [(1, jan, 4), (1, feb, 9), (2, jan, 3)])):  # replayed
+        sink(spark.createDataFrame(rows, "user_id long, day date, id long"), batch_id)
+        assert sorted(tuple(r) for r in sink.result(spark).collect()) == want
+
+
+def test_dates_outside_the_calendar_are_reported(spark):
+    rows = spark.createDataFrame([(dt.date(2019, 12, 31),), (dt.date(2020, 1, 1),), (None,)], "day date")
+    found = dates_outside(dim_date(spark), {"events": (rows, "day")}).collect()
+    assert [tuple(r) for r in found] == [("events", dt.date(2019, 12, 31), 1)]
