@@ -163,17 +163,18 @@ def _linked(groups: DataFrame, keys: list[str], column: str, test) -> DataFrame:
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
-    ``docs`` has ``doc_id`` (unique, not null) and ``text``; other columns are
+    ``docs`` has ``doc_id`` and ``text``; other columns are
     ignored.  Returns ``doc_id, n_shingles, component_id, kept``: the size of the set, the smallest
     doc_id that links reach, and whether that is the document itself.  Words
     are runs of anything but ASCII white space, with A-Z lower-cased; a text of
     fewer than ``width`` words is one shingle.  Null texts and texts without
-    words have an empty set, are linked with nothing and are kept.
+    words have an empty set, are linked with nothing and are kept; so are rows without a ``doc_id``.
+    Rows that repeat a ``doc_id`` each get a result, and what one of them is linked with may count for the others.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     about = saved(map_texts(docs, _describe(width), "doc_id long, n_shingles long, set_name binary, sketch array<long>"),
                   "sketches")
-    filled = about.where("n_shingles > 0")
+    filled = about.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy("set_name").agg(F.min("doc_id").alias("member"))
     single = filled.join(first.select(F.col("member").alias("doc_id")), "doc_id", "left_semi").where(f"n_shingles >= {RUN}")
     runs = single.select(F.col("doc_id").alias("member"), F.explode(F.expr(
@@ -193,5 +194,5 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     joined = components(links).toDF("member", "component")
     groups = first.join(joined, "member", "left").select("set_name", F.coalesce("component", "member").alias("component_id"))
     return (about.join(groups, "set_name", "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-            .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+            .withColumn("component_id", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

@@ -118,31 +118,32 @@ def _compare(least: float):
 def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """Link vectors whose cosine is at least ``least``.
 
-    ``vectors`` has ``vec_id`` (unique, not null) and ``embedding``, an array of
+    ``vectors`` has ``vec_id`` and ``embedding``, an array of
     numbers.  Returns ``vec_id, n_links, component_id, kept``: how many other vectors are linked
     directly, the smallest vec_id that links reach, and whether that is the
     vector itself.  Equal vectors are compared once and counted as often as they occur.  Null, empty and zero
     vectors, and those with null or non-finite parts, are linked with nothing;
-    nor are vectors of different length.
+    nor are vectors of different length.  Each row is a vector of its own, also where its id is null or repeated.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = rows.where(finite & F.exists("vector", lambda v: v != 0))
-    named = saved(usable.withColumn("name", F.sha2(F.array_join(F.transform("vector", lambda v: (v + 0.0).cast("string")), ","), 256)), "vectors")
-    same = saved(named.groupBy("name").agg(F.min("vec_id").alias("member"), F.count(F.lit(1)).alias("copies")), "copies")
-    single = named.join(same.select(F.col("member").alias("vec_id"), "copies"), "vec_id").select(F.col("vec_id").alias("member"), "vector", "copies")
+    usable = F.coalesce(finite & F.exists("vector", lambda v: v != 0), F.lit(False))
+    named = saved(rows.where(usable).withColumn("row", F.monotonically_increasing_id()).withColumn("name", F.sha2(F.array_join(F.transform("vector", lambda v: (v + 0.0).cast("string")), ","), 256)), "vectors")
+    same = saved(named.groupBy("name").agg(F.min("row").alias("member"), F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies")), "copies")
+    single = named.join(same.select(F.col("member").alias("row")), "row").select(F.col("row").alias("member"), "vector")
     count = max(8, int(np.ceil((same.count() * PASSED / PER_FILTER) ** (1 / PARTS))))
-    passed = saved(map_texts(single.select("member", "vector"), _filters(count), "member long, size int, unit array<double>, filters array<long>"), "filters")
+    passed = saved(map_texts(single, _filters(count), "member long, size int, unit array<double>, filters array<long>"), "filters")
     lists = passed.select("member", "size", F.explode("filters").alias("filter"))
     shared = lists.groupBy("filter", "size").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     dealt = block_pairs(lists.join(shared, ["filter", "size"]), ["filter", "size"], "member", BLOCK)
     groups = dealt.join(passed.drop("size"), "member").join(same.select("member", "copies"), "member")
     found = saved(map_texts(in_groups(groups, ["filter", "size", "block_a", "block_b"]), _compare(least), "member long, n_links long, other long"), "links")
     joined = components(found.where("other is not null").select("member", "other")).toDF("member", "component")
+    least_ids = joined.join(same, "member").groupBy("component").agg(F.min("least_id").alias("component_id"))
+    joined = joined.join(least_ids, "component").drop("component")
     counts = found.groupBy("member").agg(F.sum("n_links").alias("links"))
     about = (same.join(counts, "member", "left").join(joined, "member", "left")
-             .select("name", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "member").alias("component_id")))
+             .select("name", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "least_id").alias("component_id")))
     linked = named.select("vec_id", "name").join(about, "name").drop("name")
-    return (rows.select("vec_id").join(linked, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+    alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -121,15 +121,15 @@ def _pack(capacity: int, last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["part"]):
             for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                part = table.slice(a, b - a).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+                part = table.slice(a, b - a).sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("length", "ascending")])
                 lengths = part.column("length").to_numpy()
                 sequence, offset, gaps = best_fit(lengths, capacity)
                 certain = last or len(gaps) == fewest_sequences(lengths, capacity)
                 loose = np.zeros(len(lengths), bool) if certain else gaps[sequence] > 0
                 number = (part.column("part").to_numpy() << 32) + sequence
-                out = pa.Table.from_arrays([*(part.column(c) for c in ("doc_id", "piece", "length")), pa.array(number),
-                                            pa.array(offset), pa.array(loose)],
-                                           ["doc_id", "piece", "length", "sequence", "offset", "open"])
+                out = part.drop_columns(["part"])
+                for name, column in (("sequence_id", number), ("offset", offset), ("open", loose)):
+                    out = out.append_column(name, pa.array(column))
                 yield from out.combine_chunks().to_batches()
 
     return run
@@ -139,19 +139,21 @@ def packed(parts: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset``; sequences hold at most ``capacity`` tokens.
 
     ``parts`` has ``doc_id, piece, length``, with lengths from 1 to ``capacity``.  All other columns are kept.
+    Each row is placed once, also where its ``doc_id`` is null or repeated.
     """
-    rest, done = parts.select("doc_id", "piece", "length"), []
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parts.schema)
+    rest, done = parts, []
     for turn in range(EXCHANGES + 1):
         count = max(1, round(rest.count() / PARTITION_PIECES))
-        dealt = rest.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(count)))
-        placed = saved(map_texts(in_groups(dealt, ["part"]), _pack(capacity, turn == EXCHANGES), "doc_id long, piece int, length long, sequence long, offset long, open boolean"), "placed")
-        done.append(placed.where("not open").select(
-            "doc_id", "piece", (F.col("sequence") + (turn << 60)).alias("sequence_id"), "offset"))
-        rest = placed.where("open").select("doc_id", "piece", "length")
+        dealt = rest.withColumn("part", F.pmod(F.xxhash64(*parts.columns, F.lit(turn)), F.lit(count)))
+        placed = saved(map_texts(in_groups(dealt, ["part"]), _pack(capacity, turn == EXCHANGES),
+                                 f"{schema}, sequence_id long, offset long, open boolean"), "placed")
+        done.append(placed.where("not open").drop("open").withColumn("sequence_id", F.col("sequence_id") + (turn << 60)))
+        rest = placed.where("open").select(*parts.columns)
     places = done[0]
     for more in done[1:]:
         places = places.union(more)
-    return parts.join(places, ["doc_id", "piece"])
+    return places
 
 
 def packed_documents(docs: DataFrame, ranks_file: str, length: int = 2048) -> DataFrame:

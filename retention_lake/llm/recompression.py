@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import add_from, map_texts, maybe_in, saved
+from .tables import ROW_KEY, add_from, map_texts, maybe_in, row_key, saved
 from .words import EXACT, Words, mix, range_hashes, ranges, split_words, window_hashes
 
 #: Rounds of pair naming; symbols then stand for about 1.33 ** ROUNDS words.
@@ -116,8 +116,8 @@ def _describe(width: int):
                 items = pa.StructArray.from_arrays(fields, ["anchor", "content", "start", "windows"])
                 offsets = pa.array(np.searchsorted(row, np.arange(len(words) + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(words.row, len(words)), pa.array(np.diff(words.first), pa.int64()),
-                     pa.ListArray.from_arrays(offsets, items)], ["doc_id", "n_words", "regions"])
+                    [batch.column("key").slice(words.row, len(words)), pa.array(np.diff(words.first), pa.int64()),
+                     pa.ListArray.from_arrays(offsets, items)], ["key", "n_words", "regions"])
 
     return run
 
@@ -137,8 +137,8 @@ def _windows(width: int):
                 row = row[owner]
                 hashes = window_hashes(words.hash, width)[start + words.first[row]] if len(row) else np.zeros(0, np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), batch.column("doc_id").slice(words.row, len(words)).take(pa.array(row)),
-                     pa.array(start, pa.int32())], ["window", "doc_id", "start"])
+                    [pa.array(hashes.view(np.int64)), batch.column("key").slice(words.row, len(words)).take(pa.array(row)),
+                     pa.array(start, pa.int32())], ["window", "key", "start"])
 
     return run
 
@@ -146,28 +146,28 @@ def _windows(width: int):
 def repeated_spans(docs: DataFrame, width: int = 35) -> DataFrame:
     """Words covered by any run of ``width`` words that also starts somewhere else.
 
-    ``docs`` has ``doc_id`` (unique, not null) and ``text``; other columns are ignored.  Returns
-    ``doc_id, spans`` for the documents that have such words, ``spans`` being
+    ``docs`` has ``key`` (see ``row_key``) and ``text``; other columns are ignored.  Returns
+    ``key, spans`` for the documents that have such words, ``spans`` being
     an array of ``start, windows``: ``windows`` repeated runs start at the
     words ``start, start + 1, ...``.  Every occurrence counts, the first one
     too, and so do repeats within one document.  Null, empty and shorter texts have none.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    about = saved(map_texts(docs, _describe(width), f"doc_id long, n_words long, regions {_REGIONS}"), "regions")
-    regions = about.select("doc_id", F.inline("regions"))
-    contents = saved(regions.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc")), "contents")
+    docs = docs.select("key", "text")
+    about = saved(map_texts(docs, _describe(width), f"key {ROW_KEY}, n_words long, regions {_REGIONS}"), "regions")
+    regions = about.select("key", F.inline("regions"))
+    contents = saved(regions.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.xxhash64("key")).alias("first_doc")), "contents")
     anchors = (contents.groupBy("anchor").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
                .where("total > 1").drop("total"))
     shared = saved(contents.join(anchors, "anchor").drop("anchor"), "shared")
     hits = saved(maybe_in(regions, F.col("content"), shared.select("content")).drop("anchor").join(shared, "content"), "hits")
-    whole = hits.where("n > 1").select("doc_id", "start", "windows")
-    unsettled = (hits.where("kinds > 1 and (n = 1 or doc_id = first_doc)").groupBy("doc_id")
+    whole = hits.where("n > 1").select("key", "start", "windows")
+    unsettled = (hits.where("kinds > 1 and (n = 1 or xxhash64(key) = first_doc)").groupBy("key")
                  .agg(F.collect_list(F.struct("start", "windows")).alias("open")))
-    texts = maybe_in(docs, F.col("doc_id"), unsettled.select("doc_id")).join(unsettled, "doc_id")
-    windows = saved(map_texts(texts, _windows(width), "window long, doc_id long, start int"), "windows")
+    texts = maybe_in(docs, F.col("key"), unsettled.select("key")).join(unsettled, "key")
+    windows = saved(map_texts(texts, _windows(width), f"window long, key {ROW_KEY}, start int"), "windows")
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    single = windows.join(again, "window", "left_semi").select("doc_id", "start", F.lit(1).alias("windows"))
-    return whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    single = windows.join(again, "window", "left_semi").select("key", "start", F.lit(1).alias("windows"))
+    return whole.union(single).groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
 
 def _cut(width: int):
@@ -187,7 +187,7 @@ def _cut(width: int):
                 texts.append(b" ".join(w for w, k in zip(words, keep.tolist(), strict=True) if k).decode()
                              if removed[-1] else text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()),
+                [batch.column("key").field("id"), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     return run
@@ -198,8 +198,9 @@ def without_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
 
     Returns ``doc_id, n_words, n_removed, text`` for every document.  What is
     left of a changed text is its words joined by single spaces; a text that
-    loses nothing stays as it is, null included.
+    loses nothing stays as it is, null included.  Each row is a document of
+    its own, also where its ``doc_id`` is null or repeated.
     """
+    docs = docs.select(row_key("doc_id", "text").alias("key"), F.col("text").cast("string").alias("text"))
     spans = saved(repeated_spans(docs, width), "spans")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_texts(add_from(docs, "doc_id", spans), _cut(width), "doc_id long, n_words long, n_removed long, text string")
+    return map_texts(add_from(docs, "key", spans), _cut(width), "doc_id long, n_words long, n_removed long, text string")

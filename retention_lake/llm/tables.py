@@ -26,6 +26,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: What ``row_key`` gives.
+ROW_KEY = "struct<id: bigint, text: bigint>"
+
+
+def row_key(key: str, text: str) -> Column:
+    """Names a row by its id and its text, for tables where an id may be null or repeated."""
+    return F.struct(F.col(key).cast("long").alias("id"), F.xxhash64(F.col(text).cast("string")).alias("text"))
+
+
 def map_texts(df: DataFrame, function, schema: str) -> DataFrame:
     """``mapInArrow`` with small batches, so that a task holds few texts at a time."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
@@ -38,7 +47,7 @@ def _flagged(df: DataFrame, key: Column, members: DataFrame) -> DataFrame:
     The members become a bitmap of fixed size, so it can be broadcast whatever
     the size of the table.
     """
-    slot = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(FILTER_BITS))
+    slot = lambda c: F.pmod(F.xxhash64(c.cast(members.schema[0].dataType)), F.lit(FILTER_BITS))
     member = slot(F.col(members.columns[0]))
     bits = (members.select(F.floor(member / _BUCKET_BITS).alias("__bucket"), (member % _BUCKET_BITS).alias("__bit"))
             .groupBy("__bucket").agg(F.bitmap_construct_agg("__bit").alias("__bits")))

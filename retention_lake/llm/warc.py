@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ordering import running_totals
 from ..session import new_work_dir, shuffle_partitions
-from .tables import add_from, map_texts, saved
+from .tables import add_from, map_texts, row_key, saved
 
 #: Compressed bytes after which a new file starts.
 FILE_BYTES = 64 << 20
@@ -44,12 +44,12 @@ def _digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: the page's HTTP response, or a revisit of an equal payload, with all headers made anew."""
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
-    head = [f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    head = [f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
             f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{_digest(payload)}", f"WARC-Block-Digest: sha1:{_digest(block)}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
@@ -110,26 +110,28 @@ def write_archives(pages: DataFrame, folder: str, shards: int, least_bytes: int
                    file_bytes: int = FILE_BYTES, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Write a record per page to ``folder`` and return the manifest: ``shard, file, records, bytes``.
 
-    ``pages`` has ``page_id`` (unique, not null), ``url`` and ``html``, null counting as empty.  Of pages
+    ``pages`` has ``page_id``, ``url`` and ``html``, null counting as empty.  Of pages
     with equal html of at least ``least_bytes`` bytes, the one with the
     smallest page_id is stored and the others refer to it.  The same pages give the same files.
+    Each row gets a record, also where its id is null or repeated; rows that share the smallest id are all stored.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                         F.col("html").cast("string").alias("html"))
+                         F.col("html").cast("string").alias("html")).withColumn("key", row_key("page_id", "html"))
     payload = F.coalesce("html", F.lit(""))
-    about = saved(pages.select("page_id", F.octet_length(payload).cast("long").alias("size"), F.unhex(F.sha1(payload.cast("binary"))).alias("digest")), "payloads")
+    about = saved(pages.select("key", "page_id", F.octet_length(payload).cast("long").alias("size"), F.unhex(F.sha1(payload.cast("binary"))).alias("digest")), "payloads")
     equal = (about.where(F.col("size") >= least_bytes).groupBy("digest", "size")
              .agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    revisits = saved(about.join(equal, ["digest", "size"]).where("page_id != refers_to").select("page_id", "refers_to"), "revisits")
+    revisits = saved(about.join(equal, ["digest", "size"]).where("not page_id <=> refers_to").select("key", "refers_to").distinct(), "revisits")
+    place = F.coalesce("page_id", F.lit(-1 << 63))
     total = about.agg(F.sum(F.col("size") + 1)).first()[0] or 1
-    placed = running_totals(about.select("page_id", (F.col("size") + 1).alias("bytes")), ["page_id"], "bytes")
+    placed = running_totals(about.select(place.alias("page_id"), (F.col("size") + 1).alias("bytes")), ["page_id"], "bytes")
     first = (placed.groupBy(F.floor(F.col("cum_before") / (total / shards)).alias("shard")).agg(F.min("page_id").alias("first"))
              .orderBy("shard").select("first").toPandas()["first"].to_numpy(np.int64))  # one number per shard
     shard = F.pandas_udf(lambda ids: ids.map(lambda i: int(np.searchsorted(first, i, "right")) - 1), "long")
     files, base = _files(folder)
     files.create_dir(base, recursive=True)
-    rows = add_from(pages, "page_id", revisits).withColumn("shard", shard("page_id"))
-    rows = rows.repartition(shards, "shard").sortWithinPartitions("shard", "page_id")
+    rows = add_from(pages, "key", revisits).withColumn("shard", shard(place))
+    rows = rows.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "url", "html")
     return saved(map_texts(rows, _write(folder, file_bytes, date), _MANIFEST), "manifest")
 
 
@@ -146,7 +148,7 @@ def records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _read(folder: str):
-    number = lambda address: int(address.strip("<>").rsplit(":", 1)[1]) if address else None
+    number = lambda address: int(address.strip("<>").rsplit(":", 1)[1]) if address and address[-2] != ":" else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _files(folder)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import FILTER_BITS, add_from, map_texts, saved
+from .tables import FILTER_BITS, ROW_KEY, add_from, map_texts, row_key, saved
 from .words import PLAIN, Words, mix, split_words, window_hashes
 
 #: Words of a fingerprinted run, for windows of ten words.
@@ -100,8 +100,8 @@ def _document_windows(sizes: list[int], known):
                     pa.array(np.searchsorted(row[order], np.arange(len(words) + 1)), pa.int32()),
                     pa.StructArray.from_arrays(fields, ["size", "print", "window", "start"]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(words.row, len(words)), pa.array(np.diff(words.first), pa.int64()), hits],
-                    ["doc_id", "n_words", "hits"])
+                    [batch.column("key").slice(words.row, len(words)), pa.array(np.diff(words.first), pa.int64()), hits],
+                    ["key", "n_words", "hits"])
 
     return run
 
@@ -111,15 +111,16 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFram
 
     A passage is any ``width`` consecutive words of an item; an item of fewer
     words is one passage.  Words are runs of letters, digits and anything
-    beyond ASCII, with A-Z lower-cased.  ``docs`` has ``doc_id`` (unique, not null) and
-    ``text``, ``items`` has ``item_id`` and ``text``; other columns are ignored.
+    beyond ASCII, with A-Z lower-cased.  ``docs`` has ``doc_id`` and
+    ``text``, ``items`` has ``item_id`` and ``text``; other columns are ignored.  Each row of ``docs`` is a
+    document of its own, also where its id is null or repeated; an item without an id is named by the empty string.
 
     Returns ``doc_id, n_words, n_hit, items, spans`` for every document:
     ``items`` holds the distinct ids as strings, sorted; ``spans`` the found
     passages as ``start, size`` in words.  Null and empty texts have no words and no hits; so have items.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(row_key("doc_id", "text").alias("key"), F.col("text").cast("string").alias("text"))
+    items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string").alias("text"))
     passages = saved(map_texts(items, _item_windows(width), "item string, size int, print long, window long").distinct(), "passages")
     sizes = sorted(r[0] for r in passages.select("size").distinct().collect())
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -128,17 +129,17 @@ def contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFram
         bits[row["at"]] = row["bits"]
     known = docs.sparkSession.sparkContext.broadcast(bits.tobytes())
     about = saved(map_texts(docs, _document_windows(sizes, known),
-                                  "doc_id long, n_words long, hits array<struct<size: int, print: long, window: long, start: int>>"),
+                                  f"key {ROW_KEY}, n_words long, hits array<struct<size: int, print: long, window: long, start: int>>"),
                   "fingerprints")
-    hits = about.select("doc_id", F.inline("hits"))
-    found = saved(hits.join(passages, ["print", "window", "size"]).select("doc_id", "item", "size", "start"), "passages")
-    by_doc = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("item")).alias("items"),
+    hits = about.select("key", F.inline("hits"))
+    found = saved(hits.join(passages, ["print", "window", "size"]).select("key", "item", "size", "start"), "passages")
+    by_doc = found.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"),
                                          F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"))
     end = F.aggregate("spans", F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda done, s: F.struct(
         F.greatest(done["end"], s["start"] + s["size"]).alias("end"),
         (done["n"] + F.greatest(F.lit(0), s["start"] + s["size"] - F.greatest(done["end"], s["start"]))).alias("n")))
-    by_doc = by_doc.select("doc_id", end["n"].cast("long").alias("n_hit"), "items", "spans")
-    return add_from(about.select("doc_id", "n_words"), "doc_id", by_doc).select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+    by_doc = by_doc.select("key", end["n"].cast("long").alias("n_hit"), "items", "spans")
+    return add_from(about.select("key", "n_words"), "key", by_doc).select(
+        F.col("key.id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("spans", F.array().cast("array<struct<start:int,size:int>>")).alias("spans"))
