@@ -246,13 +246,16 @@ def mann_whitney_retention_by_exposure(spark, sf_dir):
 
 
 def notification_retention_analysis(spark, sf_dir):
-    """Exposure, median split, Welch's t and Mann-Whitney U in one plan; only the result row is returned."""
-    split = _split_exposure(spark, sf_dir)
+    """Exposure, median split, Welch's t and Mann-Whitney U; exposure is written once, since each of them reads it."""
+    folder = new_work_dir(spark, "exposure")
+    notification_exposure(spark, sf_dir).write.parquet(folder)
+    exposure = spark.read.parquet(folder)
+    median = dist.exact_median(exposure, "notifications")
+    split = hyp.median_split(exposure, "notifications", median)
     t = hyp.welch_t_test(split, "retention_days", "exposure_group", "high", "low")
     u = hyp.mann_whitney_u(split, "retention_days", "exposure_group", "high", "low")
     t_row = t.select(F.struct("n1", "n2", "t_statistic", "p_value")).scalar()
     u_row = u.select(F.struct("u_statistic", "p_value")).scalar()
-    median = dist.exact_median(notification_exposure(spark, sf_dir), "notifications")
     return median.select(
         "median", t_row["n1"].alias("n_high"), t_row["n2"].alias("n_low"),
         t_row["t_statistic"].alias("t_statistic"), t_row["p_value"].alias("t_p_value"),
@@ -335,18 +338,13 @@ def orphan_rows(spark, sf_dir):
 
 
 def quarantine_bad_rows(spark, sf_dir):
-    """Write accepted and quarantined rows per table; return the reasons."""
+    """Write each table once, split into accepted and quarantined rows by folder; return the reasons."""
     s = _src(spark, sf_dir)
     flagged = quality.flag_rule_breaks({t: s[t] for t in QUALITY_TABLES})
     root = new_work_dir(spark, "quarantine")
     for t, df in flagged.items():
-        df.write.parquet(f"{root}/flagged/{t}")
-    written = {t: spark.read.parquet(f"{root}/flagged/{t}") for t in flagged}
-    for t, df in written.items():
-        accepted, quarantined = quality.split_accepted(df)
-        accepted.write.parquet(f"{root}/accepted/{t}")
-        quarantined.write.parquet(f"{root}/quarantined/{t}")
-    return quality.quarantine_reasons(written)
+        df.withColumn("accepted", F.size("__breaks") == 0).write.partitionBy("accepted").parquet(f"{root}/{t}")
+    return quality.quarantine_reasons({t: spark.read.parquet(f"{root}/{t}").where("not accepted") for t in flagged})
 
 
 def impute_signup_date(spark, sf_dir):

@@ -17,8 +17,8 @@ from ..functions.columns import date_key
 from .dimensions import (current_user_keys, dim_date, load_dim_course, load_dim_device,
                          load_dim_language, load_dim_notification_type, prepare_user_source,
                          scd1_hashed_merge, scd2_merge)
-from .facts import (FLOOR, STATE_TABLE, FactLoad, clustered, daily_activity_fact, incremental_slice, load_fact,
-                    month_of, notification_fact, session_fact)
+from .facts import (FLOOR, STATE_TABLE, FactLoad, daily_activity_fact, incremental_slice, load_fact,
+                    notification_fact, session_fact)
 from .store import Warehouse
 
 AS_OF = dt.datetime(2025, 8, 31)
@@ -227,31 +227,6 @@ def simplified_load(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date],
     return out.groupBy("table_name").agg(F.count("__one").cast("long").alias("row_count"))
 
 
-def write_clustered_facts(facts: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Write each fact partitioned by month of date_id, sorted by user within each partition.
-
-    Returns the rows per (fact, month) as read back from the written layout.
-    """
-    parts = []
-    spark = None
-    for table, fact in facts.items():
-        spark = fact.sparkSession
-        user_col = "user_id" if "user_id" in fact.columns else "user_sk"
-        laid_out = clustered(fact.withColumn("month", month_of()), spark, user_col)
-        laid_out.write.mode("overwrite").partitionBy("month").parquet(f"{root}/{table}")
-        parts.append(spark.read.parquet(f"{root}/{table}").groupBy("month")
-                     .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"),
-                                                                  F.col("month").cast("int"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-__all__ = ["gold_load", "simplified_load", "append_missing_facts", "write_clustered_facts",
-           "missing_rows", "Sources", "UserExtract", "date_key"]
-
-
 def fact_layout_report(wh: Warehouse, tables: Sequence[str]) -> DataFrame:
     """Rows per (fact, month partition) as stored; month folders are read as a partition column."""
     parts = [wh.read_fact(t).groupBy("month").agg(F.count(F.lit(1)).alias("rows"))

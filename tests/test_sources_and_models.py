@@ -98,3 +98,20 @@ def test_null_profile_matches_the_files(spark, odd_dir):
         table = pq.read_table(f"{odd_dir}/{name}.parquet")
         want |= {(name, c): (table[c].null_count, len(table) - table[c].null_count) for c in table.column_names}
     assert got == want
+
+
+def test_retention_analysis_agrees_with_the_single_tests(spark, odd_dir):
+    row = jobs.notification_retention_analysis(spark, odd_dir).first()
+    t, u = (job(spark, odd_dir).first() for job in (jobs.welch_t_retention_by_exposure, jobs.mann_whitney_retention_by_exposure))
+    assert (row.n_high, row.n_low, row.t_statistic, row.t_p_value) == (t.n_high, t.n_low, pytest.approx(t.t_statistic), pytest.approx(t.p_value))
+    assert (row.u_statistic, row.u_p_value) == (u.u_statistic, pytest.approx(u.p_value))
+    assert row.median == jobs.exposure_median_split(spark, odd_dir).first().median
+
+
+def test_quarantine_job_names_every_broken_rule(spark, odd_dir):
+    s = Sources(spark, odd_dir)
+    got = {(r.table_name, r.column_name, r.rule): r["count"] for r in
+           jobs.quarantine_bad_rows(spark, odd_dir).groupBy("table_name", "column_name", "rule").count().collect()}
+    missing = s.users.where("signup_date IS NULL").select("user_id").distinct().count()
+    assert got.get(("users", "signup_date", "not_null"), 0) == missing > 0
+    assert sum(got.values()) == quality.quarantine_reasons(quality.flag_rule_breaks({t: s[t] for t in jobs.QUALITY_TABLES})).count()
