@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    groups = bottomk.near_duplicates(docs, percent=85, width=5)
+    """Keep one document, the one with the smallest id, of each group that shares 80 % or more of its five-word shingles."""
+    groups = bottomk.near_duplicates(docs, percent=80, width=5)
     return without(docs, "doc_id", saved(groups.where("not kept").select("doc_id"), "copies"))
 
 

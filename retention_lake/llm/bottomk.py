@@ -7,7 +7,9 @@ Every document is the set of its distinct word shingles, each named by one
 2. Inverted lists of retained values generate overlaps.  A list belongs to a
    run of consecutive retained values: two sets that share 85 % of their union
    share such a run almost surely (always, when the sketches hold the whole
-   sets), while sets that only share a common passage seldom do.
+   sets), while sets that only share a common passage seldom do.  From 80 %
+   down, sets of 4 and 5 also share runs of two: 4 common values of 5 can lie
+   two and two.
 3. The sketch of the union, read off the two sketches, estimates the overlap
    and drops pairs that are far from the threshold.
 4. The documents that remain are compared by their full sets, in groups that
@@ -160,6 +162,10 @@ def _linked(groups: DataFrame, keys: list[str], column: str, test) -> DataFrame:
     return map_texts(in_groups(groups, keys), lambda batches: (_links(t, s, column, test) for t, s in whole_groups(batches, keys)), "a long, b long")
 
 
+def _runs(length: int) -> str:
+    return f"transform(sequence(1, size(sketch) - {length - 1}), i -> xxhash64(slice(sketch, i, {length})))"
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -177,8 +183,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     filled = about.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy("set_name").agg(F.min("doc_id").alias("member"))
     single = filled.join(first.select(F.col("member").alias("doc_id")), "doc_id", "left_semi").where(f"n_shingles >= {RUN}")
-    runs = single.select(F.col("doc_id").alias("member"), F.explode(F.expr(
-        f"transform(sequence(1, size(sketch) - {RUN - 1}), i -> xxhash64(slice(sketch, i, {RUN})))")).alias("list"))
+    names = F.expr(_runs(RUN))
+    if percent <= 80:
+        names = F.when(F.col("n_shingles").isin(4, 5), F.concat(names, F.expr(_runs(2)))).otherwise(names)
+    runs = single.select(F.col("doc_id").alias("member"), F.explode(names).alias("list"))
     member = F.xxhash64("member")
     lists = runs.groupBy("list").agg(F.count(F.lit(1)).alias("n"), F.min("member").alias("low"), F.max("member").alias("high"),
                                      F.bit_xor(member).alias("x"), F.sum(F.shiftright(member, 32)).alias("s")).where("n > 1")
