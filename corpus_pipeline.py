@@ -14,26 +14,51 @@ from pyspark.sql import functions as F
 
 from retention_lake.llm import bottomk, packing, recompression, toxicity, winnowing
 from retention_lake.llm.jobs import held_out
-from retention_lake.llm.tables import add_from, saved, without
+from retention_lake.llm.tables import add_from, maybe_in, saved, without
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``__row``, a number of its own for every document, as ids can be null or repeated.
+
+    It is written before use, so that each reader sees the same numbers.
+    """
+    return saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+
+
+def by_number(rows: DataFrame) -> DataFrame:
+    """Numbered documents with the number in place of the id."""
+    return rows.select(F.col("__row").alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score 0.5 or more for toxicity."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    scores = toxicity.toxicity(docs, toxicity.fit(docs, labels))
-    return without(docs, "doc_id", saved(scores.where("score >= 0.5").select("doc_id"), "toxic"))
+    rows = numbered(docs)
+    scores = toxicity.toxicity(by_number(rows), toxicity.fit(docs, labels))
+    return without(rows, "__row", saved(scores.where("score >= 0.5").select("doc_id"), "toxic")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group that shares 80 % or more of its five-word shingles."""
-    groups = bottomk.near_duplicates(docs, percent=80, width=5)
-    return without(docs, "doc_id", saved(groups.where("not kept").select("doc_id"), "copies"))
+    """Keep one document of each group that shares 80 % or more of its five-word shingles.
+
+    It is the one with the smallest id; documents without an id come last.
+    """
+    rows = numbered(docs)
+    groups = bottomk.near_duplicates(by_number(rows), percent=80, width=5).where("not kept")
+    copies = saved(groups.select(F.col("doc_id").alias("__row"), F.col("component_id").alias("group")), "copies")
+    members = copies.union(copies.select("group", "group").distinct())
+    ids = rows.select("__row", F.col("doc_id").cast("long").alias("id"))
+    known = maybe_in(ids, F.col("__row"), members.select("__row")).join(members, "__row")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "__row"))
+    stay = known.groupBy("group").agg(first.alias("first")).select("first.__row")
+    return without(rows, "__row", saved(members.select("__row").join(stay, "__row", "left_anti"), "dropped")).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; documents stay, if need be without text."""
-    cut = recompression.without_repeats(docs, width=35).where("n_removed > 0")
-    changed = add_from(docs, "doc_id", saved(cut.select("doc_id", F.col("text").alias("__text")), "cut"))
+    rows = numbered(docs)
+    cut = recompression.without_repeats(by_number(rows), width=35).where("n_removed > 0")
+    changed = add_from(rows, "__row", saved(cut.select(F.col("doc_id").alias("__row"), F.col("text").alias("__text")), "cut"))
     texts = {"text": F.coalesce("__text", "text")}
     if "n_chars" in docs.columns:
         texts["n_chars"] = F.when(F.col("__text").isNull(), F.col("n_chars")).otherwise(
@@ -43,8 +68,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
-    found = winnowing.contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), width=10)
-    return without(docs, "doc_id", saved(found.where("n_hit > 0").select("doc_id"), "leaks"))
+    rows = numbered(docs)
+    found = winnowing.contaminated(by_number(rows), spark.read.parquet(f"{folder}/benchmark.parquet"), width=10)
+    return without(rows, "__row", saved(found.where("n_hit > 0").select("doc_id"), "leaks")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
