@@ -4,7 +4,10 @@ The rotated vector is cut into parts, each with a small book of random
 directions.  Every combination of one direction per part is a filter, so a few
 short books span many of them.  A vector passes the filters that it leans to
 most; they are decoded part by part from its products with the books, without
-trying all combinations.  Vectors that pass a common filter are compared exactly.
+trying all combinations.  How many it passes follows from the share of links to
+be found, tried on random pairs at the least cosine, so that larger tables, which
+have more filters, lose no more links.  Vectors that pass a common filter are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -20,27 +23,33 @@ from .bottomk import _across, _common
 from .components import components, spanning_links
 from .tables import block_pairs, in_groups, map_texts, saved, whole_groups
 
-#: Filters that each vector passes, parts of a vector, and vectors that are compared in one go.
+#: Filters that each vector passes at least, parts of a vector, and vectors that are compared in one go.
 PASSED, PARTS, BLOCK = 24, 2, 256
+#: Share of the pairs at the least cosine that have to pass a common filter, and random pairs to try it on.
+RECALL, TRIED = 0.999, 4000
+#: Filters that a vector may pass; where more are needed, the books are shortened instead.
+MOST = 256
 #: Vectors per filter that the books are sized for.
 PER_FILTER = 8
 
 
 def _decode(unit: np.ndarray, books: list[np.ndarray], passed: int) -> np.ndarray:
-    """Numbers of the ``passed`` best filters of each vector, ascending.
+    """Numbers of the ``passed`` best filters of each vector, best first.
 
-    Only directions among the best ``passed`` of a part can belong to one of the best combinations.
+    The i-th best of the parts so far and the j-th best direction of the next make a filter that
+    i * j - 1 others surpass, so only those with i * j up to ``passed`` are tried.
     """
     number, lean, at = np.zeros((len(unit), 1), np.int64), np.zeros((len(unit), 1)), 0
     for book in books:
         products = unit[:, at:at + book.shape[1]] @ book.T
         at += book.shape[1]
         best = np.argsort(-products, axis=1, kind="stable")[:, :passed]
-        lean = (lean[:, :, None] + np.take_along_axis(products, best, 1)[:, None, :]).reshape(len(unit), -1)
-        number = (number[:, :, None] * len(book) + best[:, None, :]).reshape(len(unit), -1)
+        i, j = np.nonzero(np.outer(np.arange(lean.shape[1]) + 1, np.arange(best.shape[1]) + 1) <= passed)
+        lean = lean[:, i] + np.take_along_axis(products, best, 1)[:, j]
+        number = number[:, i] * len(book) + best[:, j]
         keep = np.argsort(-lean, axis=1, kind="stable")[:, :passed]
         lean, number = np.take_along_axis(lean, keep, 1), np.take_along_axis(number, keep, 1)
-    return np.sort(number, axis=1)
+    return number
 
 
 def _books(size: int, count: int, seed: int = 1) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -52,8 +61,39 @@ def _books(size: int, count: int, seed: int = 1) -> tuple[np.ndarray, list[np.nd
     return rotation, [b / np.linalg.norm(b, axis=1, keepdims=True) for b in books]
 
 
-def _filters(count: int):
-    """Unit vectors and the filters they pass."""
+def _pairs(size: int, cosine: float, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` random pairs of unit vectors with the given cosine."""
+    x, z = np.random.default_rng(seed).standard_normal((2, n, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    z -= (z * x).sum(axis=1, keepdims=True) * x
+    return x, cosine * x + np.sqrt(1 - cosine ** 2) * z / np.linalg.norm(z, axis=1, keepdims=True)
+
+
+def _needed(size: int, count: int, least: float) -> int | None:
+    """How many filters vectors must pass for ``RECALL`` of the pairs at ``least`` to share one; None if more than ``MOST``."""
+    rotation, books = _books(size, count)
+    x, y = _pairs(size, least, TRIED, seed=2)
+    ranks = []
+    for at in range(0, TRIED, 250):
+        for a, b in zip(*(_decode(v[at:at + 250] @ rotation, books, MOST) for v in (x, y)), strict=True):
+            _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+            ranks.append(np.maximum(i, j).min(initial=MOST) + 1)
+    needed = int(np.sort(ranks)[int(np.ceil(RECALL * TRIED)) - 1])
+    return needed if needed <= MOST else None
+
+
+def filter_plan(size: int, n: int, least: float) -> tuple[int, int]:
+    """Length of the books, and filters to pass, for ``n`` vectors of ``size`` numbers.  Few vectors share one filter."""
+    if n <= BLOCK or size < 2:
+        return 1, 1
+    count = max(8, int(np.ceil((n * PASSED / PER_FILTER) ** (1 / PARTS))))
+    while (needed := _needed(size, count, least)) is None:
+        count //= 2
+    return count, max(PASSED, needed)
+
+
+def _filters(plans: dict[int, tuple[int, int]]):
+    """Unit vectors and the filters they pass, by the plan for their size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready: dict[int, tuple] = {}
@@ -66,8 +106,11 @@ def _filters(count: int):
                 unit = values[offsets[rows][:, None] + np.arange(size)]
                 unit = unit / np.abs(unit).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                rotation, books = ready.setdefault(size, _books(size, count))
-                passed = _decode(unit @ rotation, books, PASSED)
+                count, most = plans[size]
+                if size not in ready:
+                    ready[size] = _books(size, count)
+                rotation, books = ready[size]
+                passed = np.sort(_decode(unit @ rotation, books, most), axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("member").take(pa.array(rows)), pa.array(np.full(len(rows), size, np.int32)),
                      pa.array(list(unit), pa.list_(pa.float64())), pa.array(list(passed), pa.list_(pa.int64()))],
@@ -129,10 +172,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda v: v != 0), F.lit(False))
     named = saved(rows.where(usable).withColumn("row", F.monotonically_increasing_id()).withColumn("name", F.sha2(F.array_join(F.transform("vector", lambda v: (v + 0.0).cast("string")), ","), 256)), "vectors")
-    same = saved(named.groupBy("name").agg(F.min("row").alias("member"), F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies")), "copies")
+    same = saved(named.groupBy("name").agg(F.min("row").alias("member"), F.min("vec_id").alias("least_id"), F.min(F.size("vector")).alias("size"), F.count(F.lit(1)).alias("copies")), "copies")
     single = named.join(same.select(F.col("member").alias("row")), "row").select(F.col("row").alias("member"), "vector")
-    count = max(8, int(np.ceil((same.count() * PASSED / PER_FILTER) ** (1 / PARTS))))
-    passed = saved(map_texts(single, _filters(count), "member long, size int, unit array<double>, filters array<long>"), "filters")
+    plans = {r["size"]: filter_plan(r["size"], r["n"], least) for r in same.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()}
+    passed = saved(map_texts(single, _filters(plans), "member long, size int, unit array<double>, filters array<long>"), "filters")
     lists = passed.select("member", "size", F.explode("filters").alias("filter"))
     shared = lists.groupBy("filter", "size").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     dealt = block_pairs(lists.join(shared, ["filter", "size"]), ["filter", "size"], "member", BLOCK)
@@ -142,7 +185,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     least_ids = joined.join(same, "member").groupBy("component").agg(F.min("least_id").alias("component_id"))
     joined = joined.join(least_ids, "component").drop("component")
     counts = found.groupBy("member").agg(F.sum("n_links").alias("links"))
-    about = (same.join(counts, "member", "left").join(joined, "member", "left")
+    about = (same.drop("size").join(counts, "member", "left").join(joined, "member", "left")
              .select("name", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "least_id").alias("component_id")))
     linked = named.select("vec_id", "name").join(about, "name").drop("name")
     alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

@@ -28,6 +28,18 @@ def test_vector_links_equal_brute_force(spark):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+@pytest.mark.parametrize("size, n", [(2, 10**5), (16, 10**6), (16, 10**7), (64, 10**7)])
+def test_large_tables_find_as_many_links(size, n):
+    """Random pairs at a cosine of 0.95 to 0.96 share a filter, however many vectors the books are made for."""
+    count, passed = caps.filter_plan(size, n, 0.95)
+    rotation, books = caps._books(size, count)
+    shared = []
+    for seed, cosine in enumerate(np.linspace(0.95, 0.96, 8)):
+        x, y = (caps._decode(v @ rotation, books, passed) for v in caps._pairs(size, cosine, 250, seed=10 + seed))
+        shared += [len(np.intersect1d(a, b)) > 0 for a, b in zip(x, y, strict=True)]
+    assert np.mean(shared) >= 0.997
+
+
 def test_network_gradients():
     draw = np.random.default_rng(0)
     network = toxicity.Network(np.arange(3, dtype=np.uint64))
