@@ -48,10 +48,56 @@ def _aside(name: str, attributes: str) -> bool:
         word in ASIDE_NAMES for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())))
 
 
+def _wrappers(page: str, tags: list[re.Match]) -> set[int]:
+    """Where elements start that are named like asides, or are forms, but wrap the article.
+
+    They hold the longest article (or main element, without articles), or most
+    words of the page; the latter doesn't count for elements apart from the
+    article, nor for those with a whole name like ``comments``.
+    """
+    opened: dict[str, list[tuple[int, int, str | None]]] = {}
+    wrapping, articles = [], []
+    at = words = 0
+
+    def close(name: str, entry: tuple[int, int, str | None], end: int) -> None:
+        start, before, attributes = entry
+        if name in MAIN:
+            articles.append((name == "article", words - before, -start, end))
+        elif attributes is not None:
+            wrapping.append((start, end, words - before, attributes))
+
+    for tag in tags:
+        words += len(page[at:tag.start()].split())
+        at = tag.end()
+        name = (tag[3] or "").lower()
+        if not name or name in EMPTY:
+            continue
+        if not tag[2]:
+            named = name not in MAIN and (name == "form" or name not in ASIDE) and _aside(name, tag[4])
+            opened.setdefault(name, []).append((tag.start(), words, tag[4] if named else None))
+        elif opened.get(name):
+            close(name, opened[name].pop(), tag.start())
+    words += len(page[at:].split())
+    for name, entries in opened.items():
+        for entry in entries:
+            close(name, entry, len(page))
+    _, _, first, last = max(articles, default=(False, 0, 0, len(page)))
+    first = -first
+    found = set()
+    for start, end, held, attributes in wrapping:
+        around = bool(articles) and start < first and last <= end
+        whole = any(n in ASIDE_NAMES for value in _NAMES.findall(attributes) for n in value.strip("\"'").lower().split())
+        if around or (2 * held > words and not whole and first <= start and end <= last):
+            found.add(start)
+    return found
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Kind (``text`` or the tag, ends with a slash in front), text, whether it lies in the article, and whether in an aside."""
     at, article, hidden, depth = 0, 0, "", 0
-    for found in _TOKEN.finditer(page):
+    tags = list(_TOKEN.finditer(page))
+    wrappers = _wrappers(page, tags)
+    for found in tags:
         if found.start() > at:
             yield "text", page[at:found.start()], article > 0, bool(hidden)
         at = found.end()
@@ -69,7 +115,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                     continue
             elif name not in MAIN:
                 continue
-        elif not end and name not in EMPTY and _aside(name, found[4]):
+        elif not end and name not in EMPTY and found.start() not in wrappers and _aside(name, found[4]):
             hidden, depth = name, 1
             yield name, "", False, True
             continue

@@ -124,3 +124,15 @@ def test_main_text(spark):
     got = {r.page_id: r.text for r in maintext.extracted(pages, maintext.learn_weights(pages)).collect()}
     assert got[1].split("\n") == ["A & B", "First paragraph with several words and a break.", "Second, never closed.", "1 < 2", "End."]
     assert [got[i] for i in (2, 3, 4, 5)] == ["", "", "", "plain words"]
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<div class="layout has-sidebar">', "</div>"), ('<div class="no-comments">', "</div>"), ('<form id="page">', "</form>"),
+    ('<main><div class="layout has-sidebar">', "</div></main>"), ('<div class="has-sidebar">', "")])
+def test_wrappers_named_like_asides_keep_the_article(start, end):
+    """Made-up page whose article lies in an element with a name like those of asides."""
+    weights = {"text": 1.0}
+    wrapped = PAGE.replace("<article>", f"{start}<article>").replace("</article>", f"</article>{end}")
+    assert maintext.main_text(wrapped, weights) == maintext.main_text(PAGE, weights) != ""
+    words = " ".join(f"word{i}" for i in range(40))
+    assert maintext.main_text(f'<body><div class="has-sidebar"><p>{words}</p><div class="sidebar">Links</div></div></body>', weights) == words
