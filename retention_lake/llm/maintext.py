@@ -2,8 +2,9 @@
 
 A page is a sequence of words and tags.  Words score above zero and tags below,
 by weights learned from pages whose own markup names the article.  One linear
-scan finds the contiguous stretch with the highest sum.  Words within menus,
-notices, adverts and the like score below zero and never enter the text.
+scan finds the contiguous stretch with the highest sum, which is extended to the
+whole element that encloses it.  Menus, notices, adverts and the like score zero
+and never enter the text.
 """
 
 from __future__ import annotations
@@ -160,8 +161,32 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
     return weights
 
 
-def _edge(part: tuple[str, str, bool, bool]) -> bool:
-    return not part[3] and part[0].lstrip("/") in CONTAINERS
+def _enclosing(parts: list[tuple[str, str, bool, bool]], first: int, end: int) -> tuple[int, int]:
+    """The stretch from ``first`` to ``end``, extended to the article or main element around it, else to the nearest container.
+
+    A stretch that reaches beyond articles is extended to the whole of those it touches.
+    """
+    opened, elements = [], []
+    for i, (kind, _, _, aside) in enumerate(parts):
+        name = kind.lstrip("/")
+        if aside or name not in CONTAINERS:
+            continue
+        if kind == name:
+            opened.append((name, i))
+        elif any(name == n for n, _ in opened):
+            while True:
+                last, start = opened.pop()
+                elements.append((start, i, last in MAIN))
+                if last == name:
+                    break
+    elements += [(start, len(parts), name in MAIN) for name, start in opened]
+    around = [e for e in elements if e[0] < first and end <= e[1]]
+    touched = [e for e in elements if e[2] and e[0] < end and first < e[1]]
+    if articles := [e for e in around if e[2]]:
+        return max(articles)[:2]
+    if touched:
+        return min(first, *(e[0] for e in touched)), max(end, *(e[1] for e in touched))
+    return max(around)[:2] if around else (0, len(parts))
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
@@ -169,18 +194,15 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     word, best, total, start, span = weights.get("text", 1.0), 0.0, 0.0, 0, (0, 0)
     parts = list(tokens(page))
     for i, (kind, text, _, aside) in enumerate(parts):
-        value = weights.get(kind, -1.0) if kind != "text" else (-word if aside else word) * len(text.split())
+        value = 0.0 if aside else weights.get(kind, -1.0) if kind != "text" else word * len(text.split())
         if total <= 0:
             total, start = 0.0, i
         total += value
         if total > best:
             best, span = total, (start, i + 1)
     first, end = span
-    if best > 0:  # a short heading or last line weighs less than its tags; complete the container
-        while first > 0 and not _edge(parts[first - 1]):
-            first -= 1
-        while end < len(parts) and not _edge(parts[end]):
-            end += 1
+    if best > 0:  # a short section, heading or last line weighs less than its tags
+        first, end = _enclosing(parts, first, end)
     blocks = [[]]
     for kind, text, _, aside in parts[first:end]:
         if kind == "text":

@@ -136,3 +136,14 @@ def test_wrappers_named_like_asides_keep_the_article(start, end):
     assert maintext.main_text(wrapped, weights) == maintext.main_text(PAGE, weights) != ""
     words = " ".join(f"word{i}" for i in range(40))
     assert maintext.main_text(f'<body><div class="has-sidebar"><p>{words}</p><div class="sidebar">Links</div></div></body>', weights) == words
+
+
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ('<div id="content">', "</div>")])
+def test_short_sections_and_those_beyond_adverts_stay(start, end):
+    """Made-up article of sections, with a long advert between them."""
+    weights = {"text": 1.0, "section": -5.0, "/section": -5.0}
+    long, other, advert = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("a", 60), ("b", 40), ("buy", 200)))
+    sections = ["Short start", long, other, "Short end"]
+    inner = "".join(f"<section><p>{s}</p></section>" + f'<div class="ad">{advert}</div>' * (s == long) for s in sections)
+    page = f"<body><header><p>Site name</p></header>{start}{inner}{end}<footer>Imprint</footer></body>"
+    assert maintext.main_text(page, weights).split("\n") == sections
