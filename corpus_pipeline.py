@@ -17,24 +17,32 @@ from retention_lake.llm.jobs import held_out
 from retention_lake.llm.tables import add_from, maybe_in, saved, without
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add ``__row``, which names a document by its id and text, as ids can be null or repeated.
+
+    Only equal rows share it, and what depends on the text alone holds for all of them.
+    """
+    return docs.withColumn("__row", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``__row``, a number of its own for every document, as ids can be null or repeated.
+    """Add ``__row``, a number of its own for every document, to tell equal rows apart.
 
     It is written before use, so that each reader sees the same numbers.
     """
     return saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
 
 
-def by_number(rows: DataFrame) -> DataFrame:
-    """Numbered documents with the number in place of the id."""
+def by_row(rows: DataFrame) -> DataFrame:
+    """Documents with ``__row`` in place of the id."""
     return rows.select(F.col("__row").alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score 0.5 or more for toxicity."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    rows = numbered(docs)
-    scores = toxicity.toxicity(by_number(rows), toxicity.fit(docs, labels))
+    rows = keyed(docs)
+    scores = toxicity.toxicity(by_row(rows), toxicity.fit(docs, labels))
     return without(rows, "__row", saved(scores.where("score >= 0.5").select("doc_id"), "toxic")).select(*docs.columns)
 
 
@@ -44,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     It is the one with the smallest id; documents without an id come last.
     """
     rows = numbered(docs)
-    groups = bottomk.near_duplicates(by_number(rows), percent=80, width=5).where("not kept")
+    groups = bottomk.near_duplicates(by_row(rows), percent=80, width=5).where("not kept")
     copies = saved(groups.select(F.col("doc_id").alias("__row"), F.col("component_id").alias("group")), "copies")
     members = copies.union(copies.select("group", "group").distinct())
     ids = rows.select("__row", F.col("doc_id").cast("long").alias("id"))
@@ -56,9 +64,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; documents stay, if need be without text."""
-    rows = numbered(docs)
-    cut = recompression.without_repeats(by_number(rows), width=35).where("n_removed > 0")
-    changed = add_from(rows, "__row", saved(cut.select(F.col("doc_id").alias("__row"), F.col("text").alias("__text")), "cut"))
+    rows = keyed(docs)
+    cut = recompression.without_repeats(by_row(rows), width=35).where("n_removed > 0")
+    cut = saved(cut.select(F.col("doc_id").alias("__row"), F.col("text").alias("__text")), "cut")
+    changed = add_from(rows, "__row", cut.dropDuplicates(["__row"]))
     texts = {"text": F.coalesce("__text", "text")}
     if "n_chars" in docs.columns:
         texts["n_chars"] = F.when(F.col("__text").isNull(), F.col("n_chars")).otherwise(
@@ -68,8 +77,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
-    rows = numbered(docs)
-    found = winnowing.contaminated(by_number(rows), spark.read.parquet(f"{folder}/benchmark.parquet"), width=10)
+    rows = keyed(docs)
+    found = winnowing.contaminated(by_row(rows), spark.read.parquet(f"{folder}/benchmark.parquet"), width=10)
     return without(rows, "__row", saved(found.where("n_hit > 0").select("doc_id"), "leaks")).select(*docs.columns)
 
 

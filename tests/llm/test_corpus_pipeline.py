@@ -41,8 +41,10 @@ def test_repeated_rows_leave_one(spark):
 
 
 def test_repeats_are_cut_from_their_own_row(spark):
-    rows = [(1, _text("a") + " one"), (1, "other text"), (None, _text("a") + " two"), (None, "more text")]
-    assert _left(corpus_pipeline.cut_repeats, spark, rows) == Counter([(1, "one"), (1, "other text"), (None, "two"), (None, "more text")])
+    rows = [(1, _text("a") + " one"), (1, "other text"), (None, _text("a") + " two"), (None, "more text"),
+            (None, _text("d")), (None, _text("d"))]
+    left = [(1, "one"), (1, "other text"), (None, "two"), (None, "more text"), (None, ""), (None, "")]
+    assert _left(corpus_pipeline.cut_repeats, spark, rows) == Counter(left)
 
 
 @pytest.fixture(scope="module")
