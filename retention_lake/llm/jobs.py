@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bottomk, caps, grading, hashtree, maintext, packing, recompression, toxicity, warc, winnowing
+from . import bottomk, caps, grading, hashtree, interactions, maintext, packing, recompression, toxicity, warc, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,8 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     found = grading.graded(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), "expected_grade", F.col("reaches")[0].alias("p_sound"),
                         F.col("reaches")[1].alias("p_best"), (F.col("reaches")[0] >= 0.5).alias("kept"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at each step of every order, per source, and each one's share of all removals."""
+    return interactions.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
