@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bottomk, caps, grading, hashtree, interactions, maintext, packing, recompression, toxicity, warc, winnowing
+from . import bottomk, bytepairs, caps, grading, hashtree, interactions, maintext, packing, recompression, toxicity, variants, warc, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +93,17 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove at each step of every order, per source, and each one's share of all removals."""
     return interactions.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's tokens and of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    back = bytepairs.decoded(bytepairs.encoded(_table(spark, folder, "documents"), ranks), ranks)
+    return back.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of five letters or more that occur three times or more, each with the common word that it is a variant of."""
+    words = variants.with_slips(variants.word_runs(_table(spark, folder, "documents")))
+    counts = words.where(F.length("word") >= 5).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n >= 3")
+    return variants.variants(counts)
