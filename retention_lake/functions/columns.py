@@ -71,9 +71,12 @@ def user_row_hash() -> Column:
     return row_hash(*USER_HASH_COLUMNS)
 
 
-def clamp(c: ColumnOrName, lo: float, hi: float) -> Column:
-    """Bound a value to [lo, hi]; NULL stays NULL (least/greatest alone would skip it)."""
-    col = _col(c)
+def clamp(c: ColumnOrName, lo: float, hi: float, digits: int | None = None) -> Column:
+    """Bound a value to [lo, hi]; NULL stays NULL (least/greatest alone would skip it).
+
+    With ``digits`` the value is first rounded to so many decimals, halves to the even neighbour.
+    """
+    col = _col(c) if digits is None else F.bround(_col(c), digits)
     return F.when(col.isNull(), F.lit(None)).otherwise(F.least(F.greatest(col, F.lit(lo)), F.lit(hi)))
 
 

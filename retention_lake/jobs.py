@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from .operators import activity as act
 from .operators import churn, distributions as dist, engagement as eng, features as feat
-from .operators import hypothesis as hyp, model, quality
+from .operators import hypothesis as hyp, lifecycle, model, quality, snapshots
 from .plans import dimensions as dims
-from .plans import facts, loads
+from .plans import erasure, facts, loads, reports
 from .plans.store import Warehouse
-from .session import new_work_dir
+from .session import new_work_dir, work_root
 from .sources.ingest import ingest_sources
 from .sources.schemas import PROFILED_TABLES, SOURCE_TABLES
 from .sources.tables import Sources
@@ -73,6 +73,21 @@ def cohort_retention(spark, sf_dir):
     return act.cohort_retention(s.users, s.daily_activity, AS_OF, (1, 7, 30))
 
 
+def user_lifecycle_monthly(spark, sf_dir):
+    return lifecycle.user_lifecycle_monthly(_src(spark, sf_dir).daily_activity, AS_OF)
+
+
+def streak_reminder_plan(spark, sf_dir):
+    s = _src(spark, sf_dir)
+    return lifecycle.streak_reminder_plan(s.daily_activity, s.notifications, AS_OF)
+
+
+def notification_return_rate(spark, sf_dir):
+    work_root(spark)
+    s = _src(spark, sf_dir)
+    return lifecycle.notification_return_rate(s.notifications, s.sessions)
+
+
 # --- churn analytics -------------------------------------------------------------------------
 
 def _demographics(spark, sf_dir):
@@ -113,6 +128,11 @@ def premium_retention_lift(spark, sf_dir):
     return churn.premium_retention_lift(s.users, s.churn_labels)
 
 
+def retention_survival(spark, sf_dir):
+    s = _src(spark, sf_dir)
+    return lifecycle.retention_survival(s.users, s.churn_labels)
+
+
 def gender_churn_contingency(spark, sf_dir):
     return churn.gender_churn_contingency(_demographics(spark, sf_dir))
 
@@ -303,6 +323,24 @@ def churn_risk_model(spark, sf_dir):
     return _trained_churn_model(spark, sf_dir).scores
 
 
+def churn_snapshots(spark, sf_dir):
+    """Write the training set for churn forecasts and return it."""
+    s = _src(spark, sf_dir)
+    out = new_work_dir(spark, "churn_snapshots")
+    snapshots.churn_snapshots(s.users, s.daily_activity, s.sessions, s.notifications).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def churn_early_warning(spark, sf_dir):
+    """Forecast churn a month ahead; save the model and its quality per month beside the scores."""
+    forecast = snapshots.churn_forecast(churn_snapshots(spark, sf_dir))
+    root = new_work_dir(spark, "churn_forecast")
+    forecast.model.save(f"{root}/model")
+    forecast.quality.write.parquet(f"{root}/quality")
+    forecast.scores.write.parquet(f"{root}/scores")
+    return spark.read.parquet(f"{root}/scores")
+
+
 def churn_model_fairness(spark, sf_dir):
     """Errors of the churn classifier per user group, over users that it wasn't trained on."""
     s = _src(spark, sf_dir)
@@ -483,6 +521,24 @@ def simplified_warehouse_load(spark, sf_dir):
     return loads.simplified_load(wh, _warehouse_sources(spark, sf_dir), [RUN_1.date(), RUN_2.date()])
 
 
+def warehouse_engagement_report(spark, sf_dir):
+    """Fill a simplified warehouse, name its tables in the catalog, and report from them."""
+    wh = _new_warehouse(spark, "warehouse")
+    loads.fill_simplified(wh, _warehouse_sources(spark, sf_dir), [RUN_1.date(), RUN_2.date()])
+    database = wh.root.rsplit("/", 1)[-1].replace("-", "_")
+    wh.ensure_tables(database)
+    return reports.engagement_report(spark, database)
+
+
+def erase_closed_accounts(spark, sf_dir):
+    """Write the app tables and a filled warehouse without the accounts that the later extract lacks."""
+    s, src = _src(spark, sf_dir), _warehouse_sources(spark, sf_dir)
+    wh = _new_warehouse(spark, "warehouse")
+    loads.gold_load(wh, src, dt.datetime.now().replace(microsecond=0))
+    tables = {t: erasure.Owned(s[t]) for t in ("users", "user_courses", "daily_activity", "sessions", "notifications", "churn_labels")}
+    return erasure.erase_accounts(tables | erasure.owned_tables(wh, src), erasure.closed_accounts(s.users, s.users_next), new_work_dir(spark, "erased"))
+
+
 def clustered_fact_layout(spark, sf_dir):
     """Rows per (fact, month) of the facts as the gold load lays them out: partitioned by month,
     sorted by user within each partition."""

@@ -168,6 +168,8 @@ def missing_rows(source: DataFrame, stored: DataFrame | None, keys: Sequence[str
 def append_missing_facts(wh: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Key-based top-up of the three facts: insert only rows whose fact key is not yet stored.
 
+    Facts that hold dimension keys get them for the new rows too, and so do
+    new facts of a warehouse that has its dimensions; their sources then include ``user_courses``.
     Returns rows before, inserted and after per fact.
     """
     spark = wh.spark
@@ -175,15 +177,19 @@ def append_missing_facts(wh: Warehouse, sources: Mapping[str, DataFrame]) -> Dat
     for table, (source_name, keys, _) in FACT_KEYS.items():
         stored = wh.read_fact(table)
         before = 0 if stored is None else stored.count()
-        wh.append_fact(table, missing_rows(sources[source_name], stored, keys))
+        rows = missing_rows(sources[source_name], stored, keys)
+        keyed = wh.current_version("dim_user") is not None if stored is None else "date_id" in stored.columns
+        if keyed:
+            rows = with_dimension_keys(wh, table, rows, sources["user_courses"])
+        wh.append_fact(table, rows)
         after = wh.read_fact(table).count()
         report.append((table, before, after - before, after))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_inserted bigint, "
                                          "rows_after bigint")
 
 
-def with_dimension_keys(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Add the date and user keys to a fact's source rows, and the type key to notifications.
+def with_dimension_keys(wh: Warehouse, table: str, rows: DataFrame, user_courses: DataFrame) -> DataFrame:
+    """Add the date and user keys to a fact's source rows, the type key to notifications, the enrolment key to sessions.
 
     A session's day is that of its start, else of its end.  A key is NULL
     when the dimension lacks the value.
@@ -193,17 +199,14 @@ def with_dimension_keys(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame
              .withColumn("date_id", date_key(F.to_date(day))))
     if table == "fact_notification":
         keyed = keyed.join(wh.read("dim_notification_type"), "notification_type", "left")
+    if table == "fact_session":
+        known = user_courses.select("user_course_id", F.col("user_course_id").alias("user_course_sk")).distinct()
+        keyed = keyed.join(known, "user_course_id", "left")
     return keyed
 
 
-def simplified_load(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date],
-                    seed: str | None = None) -> DataFrame:
-    """The alternative run: type-1 dimensions, hashed user dimension, key-based fact top-ups.
-
-    Facts hold the source columns and the keys of the dimensions.  Returns
-    each target table's row count after the run.
-    """
-    spark = wh.spark
+def fill_simplified(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date], seed: str | None = None) -> None:
+    """Load the simplified warehouse: type-1 dimensions, hashed user dimension, key-based fact top-ups."""
     ensure_dim_date(wh)
     refresh_lookups(wh, src)
     for extract, run_date in zip(src.user_extracts, run_dates):
@@ -211,10 +214,18 @@ def simplified_load(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date],
         src.rejected[str(run_date)] = source.rejected
         wh.write_version("dim_user", scd1_hashed_merge(wh.read("dim_user"), source.accepted, run_date,
                                                        seed=seed or run_date.isoformat()))
-    for table, (source_name, keys, _) in FACT_KEYS.items():
-        source = {"daily_activity": src.daily_activity, "sessions": src.sessions,
-                  "notifications": src.notifications}[source_name]
-        wh.append_fact(table, with_dimension_keys(wh, table, missing_rows(source, wh.read_fact(table), keys)))
+    append_missing_facts(wh, {"daily_activity": src.daily_activity, "sessions": src.sessions,
+                              "notifications": src.notifications, "user_courses": src.user_courses})
+
+
+def simplified_load(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date],
+                    seed: str | None = None) -> DataFrame:
+    """The alternative run: type-1 dimensions, hashed user dimension, key-based fact top-ups.
+
+    Facts hold the source columns and the keys of the dimensions.  Returns
+    each target table's row count after the run.
+    """
+    fill_simplified(wh, src, run_dates, seed)
     counts = []
     for table in ("dim_date", "dim_language", "dim_course", "dim_device", "dim_notification_type", "dim_user"):
         counts.append(wh.read(table).select(F.lit(table).alias("table_name"), F.lit(1).alias("__one")))

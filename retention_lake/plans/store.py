@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_if_exists
 
 _POINTER = "_versions"
+#: Tables that are appended to in one folder.
+FACTS = ("fact_daily_activity", "fact_session", "fact_notification")
 
 
 class Warehouse:
@@ -69,3 +71,28 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.fact_path(table))
+
+    def tables(self) -> dict[str, str]:
+        """The folder of each table's current version, and of each fact, by table name."""
+        self.current_version("")
+        found = {t: f"{self.root}/{t}/v={v}" for t, v in self._versions.items()}
+        return found | {t: self.fact_path(t) for t in FACTS if read_if_exists(self.spark, self.fact_path(t)) is not None}
+
+    def ensure_tables(self, database: str) -> list[str]:
+        """Make every table readable as ``database.table``, and return those names.
+
+        The database and missing tables are created; a table that has a newer
+        version since then is pointed at it.  The catalog only refers to the
+        warehouse's files: dropping a table there removes none of them.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}'")
+        names = []
+        for table, path in sorted(self.tables().items()):
+            name = f"{database}.{table}"
+            if self.spark.catalog.tableExists(name):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(name)
+            else:
+                self.spark.catalog.createTable(name, path=path, source="parquet")
+            names.append(name)
+        return names

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from retention_lake import jobs
 from retention_lake.plans import loads
 from retention_lake.plans.dimensions import dates_outside, dim_date
+from retention_lake.plans.erasure import Owned, closed_accounts, erase_accounts
 from retention_lake.plans.facts import DAILY_FACT_COLUMNS, NOTIFICATION_FACT_COLUMNS
+from retention_lake.plans.reports import engagement_report
 from retention_lake.plans.store import Warehouse
 from retention_lake.session import new_work_dir
 from retention_lake.sources.tables import Sources
@@ -154,3 +157,37 @@ def test_dates_outside_the_calendar_are_reported(spark):
     rows = spark.createDataFrame([(dt.date(2019, 12, 31),), (dt.date(2020, 1, 1),), (None,)], "day date")
     found = dates_outside(dim_date(spark), {"events": (rows, "day")}).collect()
     assert [tuple(r) for r in found] == [("events", dt.date(2019, 12, 31), 1)]
+
+
+def test_report_is_unchanged_by_a_second_load_and_top_ups_carry_keys(spark, odd_dir):
+    src = _sources(spark, odd_dir)
+    wh = Warehouse(spark, new_work_dir(spark, "wh_named"))
+    early = dict(zip(("daily_activity", "sessions"), (src.daily_activity.where("activity_date < '2025-06-01'"), src.sessions.where("session_start < '2025-06-01'"))))
+    dates = [dt.date(2025, 8, 31), dt.date(2025, 9, 1)]
+    loads.fill_simplified(wh, dataclasses.replace(src, **early), dates)
+    assert "named_tables.fact_session" in wh.ensure_tables("named_tables")
+    loads.append_missing_facts(wh, {"daily_activity": src.daily_activity, "sessions": src.sessions,
+                                    "notifications": src.notifications, "user_courses": src.user_courses})
+    for table in loads.FACT_KEYS:
+        assert wh.read_fact(table).where("date_id is null").isEmpty()
+    wh.ensure_tables("named_tables")
+    first = sorted(map(tuple, engagement_report(spark, "named_tables").collect()), key=repr)
+    assert sum(xp for _, _, _, _, _, xp, *_ in first) == wh.read_fact("fact_daily_activity").agg(F.sum("xp_gained")).first()[0]
+    loads.fill_simplified(wh, src, dates)
+    wh.ensure_tables("named_tables")
+    assert sorted(map(tuple, engagement_report(spark, "named_tables").collect()), key=repr) == first
+
+
+def test_a_second_erasure_removes_nothing(spark, odd_dir):
+    s, src = Sources(spark, odd_dir), _sources(spark, odd_dir)
+    wh = Warehouse(spark, new_work_dir(spark, "wh_erased"))
+    loads.gold_load(wh, src, RUN, only="fact_session")
+    accounts = closed_accounts(s.users, s.users_next)
+    tables = {"users": Owned(s.users), "fact_session": Owned(wh.read_fact("fact_session"), "session_id", s.sessions)}
+    folders = [new_work_dir(spark, "erased") for _ in range(2)]
+    first = {r["table_name"]: r for r in erase_accounts(tables, accounts, folders[0]).collect()}
+    assert all(r["rows_erased"] > 0 for r in first.values())
+    left = {"users": Owned(spark.read.parquet(f"{folders[0]}/users")),
+            "fact_session": Owned(spark.read.parquet(f"{folders[0]}/fact_session"), "session_id", s.sessions)}
+    for r in erase_accounts(left, accounts, folders[1]).collect():
+        assert (r["rows_erased"], r["rows_before"]) == (0, first[r["table_name"]]["rows_after"])
