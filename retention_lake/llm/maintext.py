@@ -23,11 +23,15 @@ from .tables import map_texts
 
 #: Elements that never belong to the main text.
 ASIDE = frozenset("nav footer aside form script style noscript template iframe svg button select textarea head menu dialog object canvas".split())
-#: Words in class, id or role that mark such elements.
+#: Words in class, id or role of blocks that mark such elements; names of several words have only these and ``PLACES``.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disqus footer menu modal nav navbar navigation newsletter notice popup promo promoted related search share sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
+PLACES = frozenset("area bar block bottom box col column container content desktop global inner item items left links list main mobile outer page panel right "
+                   "row section site top widget wrap wrapper".split())
+#: Elements that such names hide.  Headings and paragraphs are often named after their own text, sections by their id.
+NAMED = frozenset("div section header table ul ol dl details center figure".split())
 #: Elements within a line; all others end a block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong "
@@ -38,18 +42,57 @@ CONTAINERS = frozenset("html body article main section div header table td".spli
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+_LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+_RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "textarea")}
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+
+#: Start and end in the page, whether an end tag, name (empty for comments and what isn't shown) and attributes.
+Tag = tuple[int, int, bool, str, str]
+
+
+def _tags(page: str) -> list[Tag]:
+    """All tags, comments and scripts of a page, in time that grows with its length.
+
+    An open quote that nothing closes doesn't swallow what follows its tag.
+    That can happen once for each kind of quote, since no further one follows.
+    """
+    found, at, last = [], page.find("<"), page.rfind(">")
+    while at >= 0:
+        end = at + 1
+        if page.startswith("<!--", at):
+            end = (page.find("-->", at + 4) + 3) if page.find("-->", at + 4) >= 0 else len(page)
+            found.append((at, end, False, "", ""))
+        elif at > last:
+            break
+        elif page[end] in "!?":
+            end = page.find(">", at) + 1
+            found.append((at, end, False, "", ""))
+        elif tag := _TAG.match(page, at) or _LOOSE_TAG.match(page, at):
+            end, name = tag.end(), tag[2].lower()
+            if name in _RAW and not tag[1]:
+                close = _RAW[name].search(page, end)
+                end, name = close.end() if close else len(page), ""
+            found.append((at, end, bool(tag[1]), name, tag[3]))
+        at = page.find("<", end)
+    return found
+
+
+def _marked(value: str) -> bool:
+    """Whether a class, id or role has a name made of ``ASIDE_NAMES``, if need be with ``PLACES``."""
+    for name in value.strip("\"'").lower().split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if any(w in ASIDE_NAMES for w in words) and all(w in ASIDE_NAMES or w in PLACES for w in words):
+            return True
+    return False
 
 
 def _aside(name: str, attributes: str) -> bool:
-    return name in ASIDE or (name not in ("html", "body", *MAIN) and "=" in attributes and any(
-        word in ASIDE_NAMES for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", value.lower())))
+    return name in ASIDE or (name in NAMED and "=" in attributes and any(
+        _marked(value) for kind, value in _NAMES.findall(attributes) if name != "section" or kind.lower() != "id"))
 
 
-def _wrappers(page: str, tags: list[re.Match]) -> set[int]:
+def _wrappers(page: str, tags: list[Tag]) -> set[int]:
     """Where elements start that are named like asides, or are forms, but wrap the article.
 
     They hold the longest article (or main element, without articles), or most
@@ -67,17 +110,16 @@ def _wrappers(page: str, tags: list[re.Match]) -> set[int]:
         elif attributes is not None:
             wrapping.append((start, end, words - before, attributes))
 
-    for tag in tags:
-        words += len(page[at:tag.start()].split())
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    for start, end, closing, name, attributes in tags:
+        words += len(page[at:start].split())
+        at = end
         if not name or name in EMPTY:
             continue
-        if not tag[2]:
-            named = name not in MAIN and (name == "form" or name not in ASIDE) and _aside(name, tag[4])
-            opened.setdefault(name, []).append((tag.start(), words, tag[4] if named else None))
+        if not closing:
+            named = name in ("form", "header") or (name not in ASIDE and _aside(name, attributes))
+            opened.setdefault(name, []).append((start, words, attributes if named else None))
         elif opened.get(name):
-            close(name, opened[name].pop(), tag.start())
+            close(name, opened[name].pop(), start)
     words += len(page[at:].split())
     for name, entries in opened.items():
         for entry in entries:
@@ -87,7 +129,7 @@ def _wrappers(page: str, tags: list[re.Match]) -> set[int]:
     found = set()
     for start, end, held, attributes in wrapping:
         around = bool(articles) and start < first and last <= end
-        whole = any(n in ASIDE_NAMES for value in _NAMES.findall(attributes) for n in value.strip("\"'").lower().split())
+        whole = any(n in ASIDE_NAMES for _, value in _NAMES.findall(attributes) for n in value.strip("\"'").lower().split())
         if around or (2 * held > words and not whole and first <= start and end <= last):
             found.add(start)
     return found
@@ -95,17 +137,18 @@ def _wrappers(page: str, tags: list[re.Match]) -> set[int]:
 
 def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Kind (``text`` or the tag, ends with a slash in front), text, whether it lies in the article, and whether in an aside."""
-    at, article, hidden, depth = 0, 0, "", 0
-    tags = list(_TOKEN.finditer(page))
+    at, article, sections, hidden, depth = 0, 0, 0, "", 0
+    tags = _tags(page)
     wrappers = _wrappers(page, tags)
-    for found in tags:
-        if found.start() > at:
-            yield "text", page[at:found.start()], article > 0, bool(hidden)
-        at = found.end()
-        name = (found[3] or "").lower()
+    for start, stop, end, name, attributes in tags:
+        if start > at:
+            yield "text", page[at:start], article > 0, bool(hidden)
+        at = stop
         if not name:
             continue
-        end = bool(found[2])
+        if name == "section":
+            sections = max(0, sections + (-1 if end else 1))
+        site_header = name == "header" and not article and not sections
         if hidden:
             if name == hidden:
                 depth += -1 if end else 1
@@ -116,7 +159,7 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                     continue
             elif name not in MAIN:
                 continue
-        elif not end and name not in EMPTY and found.start() not in wrappers and _aside(name, found[4]):
+        elif not end and name not in EMPTY and start not in wrappers and (site_header or _aside(name, attributes)):
             hidden, depth = name, 1
             yield name, "", False, True
             continue
@@ -166,16 +209,18 @@ def _enclosing(parts: list[tuple[str, str, bool, bool]], first: int, end: int) -
 
     A stretch that reaches beyond articles is extended to the whole of those it touches.
     """
-    opened, elements = [], []
+    opened, elements, depth = [], [], Counter()
     for i, (kind, _, _, aside) in enumerate(parts):
         name = kind.lstrip("/")
         if aside or name not in CONTAINERS:
             continue
         if kind == name:
             opened.append((name, i))
-        elif any(name == n for n, _ in opened):
+            depth[name] += 1
+        elif depth[name]:
             while True:
                 last, start = opened.pop()
+                depth[last] -= 1
                 elements.append((start, i, last in MAIN))
                 if last == name:
                     break

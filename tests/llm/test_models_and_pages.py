@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -95,7 +96,7 @@ def test_archives_round_trip(spark):
     pages = [(i, f"http://example.org/{i}", f"<p>page {i} é</p>" * (i % 40)) for i in range(200)]
     pages += [(500, None, None), (501, "http://example.org/a b\r\nX: y", "<p>page 3 é</p>" * 3), (502, "u", "a\r\n\r\nWARC/1.1\r\n")]
     folder = new_work_dir(spark, "archives")
-    manifest = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, shards=4, file_bytes=2000)
+    manifest = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, least_shards=4, file_bytes=2000)
     files = manifest.collect()
     assert sum(f.records for f in files) == len(pages) and len(files) > len({f.shard for f in files}) > 1
     first: dict[str, int] = {}
@@ -147,3 +148,24 @@ def test_short_sections_and_those_beyond_adverts_stay(start, end):
     inner = "".join(f"<section><p>{s}</p></section>" + f'<div class="ad">{advert}</div>' * (s == long) for s in sections)
     page = f"<body><header><p>Site name</p></header>{start}{inner}{end}<footer>Imprint</footer></body>"
     assert maintext.main_text(page, weights).split("\n") == sections
+
+
+@pytest.mark.parametrize("block", ['<h1 id="social-media">', '<h2 id="related-work">', '<section id="search-trees">', '<p class="ad-hoc">', '<section id="comments">'])
+def test_names_taken_from_headings_hide_nothing(block):
+    """Made-up article with a block that is named after its own text."""
+    words, tag = " ".join(f"word{i}" for i in range(40)), block[1:block.index(" ")]
+    page = f"<body><article><p>{words}</p>{block}Named text</{tag}><div class='share-links'>Share</div></article></body>"
+    assert maintext.main_text(page, {"text": 1.0}) == f"{words}\nNamed text"
+
+
+def test_site_headers_stay_out_without_an_article():
+    words = " ".join(f"word{i}" for i in range(40))
+    page = f"<body><header><h1>Site name</h1></header><div><section><header><h2>Title</h2></header><p>{words}</p></section></div></body>"
+    assert maintext.main_text(page, {"text": 1.0}) == f"Title\n{words}"
+
+
+@pytest.mark.parametrize("part, n", [("<div <a ", 125_000), ('<a href="x> word ', 60_000), ("<div></section>word", 50_000), ("<a b='x y \" ", 80_000)])
+def test_broken_pages_take_seconds(part, n):
+    started = time.monotonic()
+    maintext.main_text(part * n, {"text": 1.0})
+    assert time.monotonic() - started < 20
