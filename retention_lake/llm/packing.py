@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bytepairs import vocabulary
 from .tables import in_groups, map_texts, saved, whole_groups
 
 #: Pieces packed together, times that documents are dealt anew.
@@ -37,13 +38,24 @@ def encoding(ranks_file: str):
     return tiktoken.Encoding(ranks_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """Tokens of a text.  The library gives up on very long runs of white space; such texts are split without patterns."""
+    try:
+        return encoding(ranks_file).encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:
+        words, end = vocabulary(ranks_file), np.array([encoding(ranks_file).eot_token], "<u4")
+        parts = [np.frombuffer(part.encode(), np.uint8) for part in text.split(END_OF_TEXT)]
+        found = [words.encode(part, np.array([0, len(part)]))[0] for part in parts]
+        return np.concatenate([found[0], *[x for part in found[1:] for x in (end, part)]])
+
+
 def _tokenize(path: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoding(path).encode_to_numpy, np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encode(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = token_ids(text.as_py() or "", path).tobytes() + end
                 n = len(ids) // 4
                 start, stop = 0, n % length or length
                 for piece in range(-(-n // length)):

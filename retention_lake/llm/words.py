@@ -118,6 +118,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8)), offsets
 
 
+def _hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, rule: WordRule) -> np.ndarray:
+    """Hash of each word.  A long text is hashed in slices that end between words, which leaves the hashes as they are."""
+    if len(data) <= 2 * SLICE_BYTES or len(start) < 2:
+        return _hash_slice(data, start, end, rule)
+    found, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):
+        stop = max(at + 1, int(np.searchsorted(end, start[at] + SLICE_BYTES, "right")))
+        first = start[at]
+        found[at:stop] = _hash_slice(data[first:end[stop - 1]], start[at:stop] - first, end[at:stop] - first, rule)
+        at = stop
+    return found
+
+
 def _hash_slice(data: np.ndarray, start: np.ndarray, end: np.ndarray, rule: WordRule) -> np.ndarray:
     up, down = _BYTES.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
@@ -143,7 +156,7 @@ def split_words(column: pa.Array, rule: WordRule) -> Iterator[Words]:
         joined = edge[cut[edge]]  # a word runs on from one document into the next
         starts[joined] = ends[joined] = True
         start, end = np.flatnonzero(starts), np.flatnonzero(ends)
-        yield Words(row, np.searchsorted(start, edge), start, end, _hash_slice(part, start, end, rule), part)
+        yield Words(row, np.searchsorted(start, edge), start, end, _hash_words(part, start, end, rule), part)
         row = stop
 
 
