@@ -28,6 +28,8 @@ from .tables import add_from, map_texts, row_key, saved
 
 #: Compressed bytes after which a new file starts.
 FILE_BYTES = 64 << 20
+#: Bytes of html that one task writes.
+SHARD_BYTES = 1 << 27
 _MANIFEST = "shard long, file string, records long, bytes long"
 _RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, html string")
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -106,7 +108,7 @@ def _write(folder: str, file_bytes: int, date: str):
     return run
 
 
-def write_archives(pages: DataFrame, folder: str, shards: int, least_bytes: int = 0,
+def write_archives(pages: DataFrame, folder: str, least_shards: int = 1, least_bytes: int = 0,
                    file_bytes: int = FILE_BYTES, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Write a record per page to ``folder`` and return the manifest: ``shard, file, records, bytes``.
 
@@ -114,6 +116,8 @@ def write_archives(pages: DataFrame, folder: str, shards: int, least_bytes: int
     with equal html of at least ``least_bytes`` bytes, the one with the
     smallest page_id is stored and the others refer to it.  The same pages give the same files.
     Each row gets a record, also where its id is null or repeated; rows that share the smallest id are all stored.
+    Each task writes one shard of about ``SHARD_BYTES`` of html at most, so a larger table has more shards, not larger ones;
+    ``least_shards`` spreads a small table.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.col("html").cast("string").alias("html")).withColumn("key", row_key("page_id", "html"))
@@ -124,6 +128,7 @@ def write_archives(pages: DataFrame, folder: str, shards: int, least_bytes: int
     revisits = saved(about.join(equal, ["digest", "size"]).where("not page_id <=> refers_to").select("key", "refers_to").distinct(), "revisits")
     place = F.coalesce("page_id", F.lit(-1 << 63))
     total = about.agg(F.sum(F.col("size") + 1)).first()[0] or 1
+    shards = max(least_shards, -(-total // SHARD_BYTES))
     placed = running_totals(about.select(place.alias("page_id"), (F.col("size") + 1).alias("bytes")), ["page_id"], "bytes")
     first = (placed.groupBy(F.floor(F.col("cum_before") / (total / shards)).alias("shard")).agg(F.min("page_id").alias("first"))
              .orderBy("shard").select("first").toPandas()["first"].to_numpy(np.int64))  # one number per shard
@@ -131,7 +136,7 @@ def write_archives(pages: DataFrame, folder: str, shards: int, least_bytes: int
     files, base = _files(folder)
     files.create_dir(base, recursive=True)
     rows = add_from(pages, "key", revisits).withColumn("shard", shard(place))
-    rows = rows.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "url", "html")
+    rows = rows.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "page_id", "url", "html")
     return saved(map_texts(rows, _write(folder, file_bytes, date), _MANIFEST), "manifest")
 
 
@@ -188,4 +193,4 @@ def archived(pages: DataFrame) -> DataFrame:
     """Write pages to a new folder of the shared work area and read the archives back."""
     spark = pages.sparkSession
     folder = new_work_dir(spark, "archives")
-    return read_archives(write_archives(pages, folder, shards=shuffle_partitions(spark)), folder)
+    return read_archives(write_archives(pages, folder, least_shards=shuffle_partitions(spark)), folder)

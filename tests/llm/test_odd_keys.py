@@ -61,7 +61,7 @@ def test_vectors(spark):
 def test_archives(spark, docs):
     folder = new_work_dir(spark, "archives")
     pages = docs.selectExpr("doc_id as page_id", "cast(null as string) as url", "text as html")
-    got = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_archives(warc.write_archives(pages, folder, shards=2), folder).collect())
+    got = Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_archives(warc.write_archives(pages, folder, least_shards=2), folder).collect())
     assert got == Counter([(1, len(LONG), "response", None), (1, len(LONG), "response", None), (2, len(OTHER), "response", None),
                            (2, 9, "response", None), (2, len(LONG) + 5, "response", None), (None, len(OTHER), "revisit", 2),
                            (None, 0, "revisit", 3), (None, 5, "response", None), (3, 0, "response", None)])
