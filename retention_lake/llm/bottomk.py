@@ -10,6 +10,8 @@ Every document is the set of its distinct word shingles, each named by one
    sets), while sets that only share a common passage seldom do.  From 80 %
    down, sets of 4 and 5 also share runs of two: 4 common values of 5 can lie
    two and two.
+   A large group of near copies has many long lists with nearly the same
+   members; those are compared once, as one list.
 3. The sketch of the union, read off the two sketches, estimates the overlap
    and drops pairs that are far from the threshold.
 4. The documents that remain are compared by their full sets, in groups that
@@ -34,7 +36,7 @@ SKETCH, RUN = 32, 3
 #: Standard errors below the threshold at which an estimate still leads to a comparison.
 MARGIN = 4.5
 #: Sketches, and full sets, that are compared in one go.
-SKETCH_BLOCK, SET_BLOCK = 512, 128
+SKETCH_BLOCK, SET_BLOCK = 2048, 512
 #: Numbers in the table that counts common members.
 _TABLE = 1 << 21
 
@@ -166,6 +168,28 @@ def _runs(length: int) -> str:
     return f"transform(sequence(1, size(sketch) - {length - 1}), i -> xxhash64(slice(sketch, i, {length})))"
 
 
+def _joined_lists(runs: DataFrame) -> DataFrame:
+    """``list, member`` with long lists joined where that leaves fewer pairs to compare.
+
+    The hub of a long list is the member that most long lists hold.  Lists
+    with the same hub become one list of all their members, unless they have
+    too little in common for it to pay.
+    """
+    long = runs.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SKETCH_BLOCK)
+    held = saved(runs.join(long, "list"), "long_lists")
+    if held.isEmpty():
+        return runs
+    known = held.groupBy("member").agg(F.count(F.lit(1)).alias("lists"))
+    hubs = held.join(known, "member").groupBy("list", "n").agg(F.max(F.struct("lists", (-F.col("member")).alias("minus_member")))["minus_member"].alias("hub"))
+    hubs = saved(hubs, "hubs")
+    members = saved(held.join(hubs.select("list", "hub"), "list").select("hub", "member").distinct(), "hub_members")
+    apart = hubs.groupBy("hub").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs"))
+    together = members.groupBy("hub").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    worth = apart.join(together, "hub").where(F.col("n") * F.col("n") <= F.col("pairs")).select("hub")
+    joined = members.join(worth, "hub").select(F.xxhash64("hub", F.lit("hub")).alias("list"), "member")
+    return runs.join(hubs.join(worth, "hub").select("list"), "list", "left_anti").select("list", "member").union(joined)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -192,6 +216,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
                                      F.bit_xor(member).alias("x"), F.sum(F.shiftright(member, 32)).alias("s")).where("n > 1")
     lists = lists.groupBy("n", "low", "high", "x", "s").agg(F.min("list").alias("list"))  # lists with the same members
     runs = saved(maybe_in(runs, F.col("list"), lists.select("list")).join(lists.select("list"), "list", "left_semi"), "lists")
+    runs = saved(_joined_lists(runs), "lists")
     sketches = single.select(F.col("doc_id").alias("member"), "sketch")
     near = _linked(block_pairs(runs, ["list"], "member", SKETCH_BLOCK).join(sketches, "member"),
                    ["list"], "sketch", _estimated(percent / 100))

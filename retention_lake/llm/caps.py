@@ -24,7 +24,7 @@ from .components import components, spanning_links
 from .tables import block_pairs, in_groups, map_texts, saved, whole_groups
 
 #: Filters that each vector passes at least, parts of a vector, and vectors that are compared in one go.
-PASSED, PARTS, BLOCK = 24, 2, 256
+PASSED, PARTS, BLOCK = 24, 2, 1024
 #: Share of the pairs at the least cosine that have to pass a common filter, and random pairs to try it on.
 RECALL, TRIED = 0.999, 4000
 #: Filters that a vector may pass; where more are needed, the books are shortened instead.

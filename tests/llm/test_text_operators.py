@@ -9,9 +9,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from retention_lake.llm import bottomk, hashtree, packing, recompression, winnowing
+from retention_lake.llm.words import FOLDED, split_words
 
 SPACED = r"[^\x20\x09-\x0D]+"
 
@@ -137,6 +139,24 @@ def test_packing_holds_every_token(docs, texts):
     assert packing.fewest_sequences(lengths, 256) <= len(by_sequence) <= packing.fewest_sequences(lengths, 256) + 2
 
 
+def test_white_space_without_end_is_tokenized():
+    """The library's own pattern fails on the first text."""
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    text = "it's <|endoftext|>" + " " * 1_100_000 + "end<|endoftext|>"
+    assert packing.token_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_of_a_long_text_hash_as_those_of_short_ones(monkeypatch):
+    column = pa.array([" ".join(f"wörd{i % 700}" for i in range(5000)) + " " + "x" * 3000 + " end"])
+    whole = next(split_words(column, FOLDED))
+    monkeypatch.setattr("retention_lake.llm.words.SLICE_BYTES", 1000)
+    sliced = next(split_words(column, FOLDED))
+    assert (whole.hash == sliced.hash).all() and len(whole.hash) == 5002
+
+
 def test_bound_never_exceeds_a_packing():
     draw = np.random.default_rng(3)
     for _ in range(50):
@@ -153,6 +173,9 @@ def test_new_shard_takes_documents_only_for_itself(spark):
     for shard in range(10):
         slots = sorted(r.slot for r in rows if r.shard == shard)
         assert slots == list(range(len(slots))) and len(slots) > 250
+    for n in (1, 2, 7, 10, 23):
+        grown = {r.doc_id: r.grown_shard for r in hashtree.sharded(docs, shards=n).collect()}
+        assert grown == {r.doc_id: r.shard for r in hashtree.sharded(docs, shards=n + 1).collect()}
     row = next(r for r in rows if r.doc_id == 49)
     assert (row.size, row.text_crc32) == (16 + 98, zlib.crc32(("é" * 49).encode()))
 
@@ -161,3 +184,25 @@ def test_new_shard_takes_documents_only_for_itself(spark):
                                  lambda d: winnowing.contaminated(d, d.withColumnRenamed("doc_id", "item_id"))])
 def test_empty_table(docs, run):
     assert run(docs.limit(0)).collect() == []
+
+
+def test_large_groups_of_near_copies_are_compared_once(spark, monkeypatch):
+    """Made-up copies of one text, each with a few words of its own, and texts that share only a passage."""
+    monkeypatch.setattr(bottomk, "SKETCH_BLOCK", 30)
+    monkeypatch.setattr(bottomk, "SET_BLOCK", 20)
+    draw, base = random.Random(7), [f"w{i}" for i in range(150)]
+    texts = {}
+    for i in range(240):
+        words = [*base] if i % 3 else [*base[:40], *(f"x{draw.random()}" for _ in range(60))]
+        for _ in range(i % 4):
+            words[draw.randrange(len(words))] = f"y{i}"
+        texts[i] = " ".join(words)
+    shingles = {i: {tuple(t.split()[j:j + 5]) for j in range(len(t.split()) - 4)} for i, t in texts.items()}
+    root = {i: i for i in texts}
+    for i in texts:
+        for j in range(i):
+            if 100 * len(shingles[i] & shingles[j]) >= 85 * len(shingles[i] | shingles[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in bottomk.near_duplicates(docs).collect()} == root
