@@ -154,10 +154,11 @@ class Vocabulary:
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.sizes = np.zeros(max(self.tokens) + 1, np.int64)
-        for rank, token in self.tokens.items():
-            self.sizes[rank] = len(token)
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
+        self.sizes = np.array([len(t) for t in self.tokens], np.int64)
+        self._starts, self._letters = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(self.tokens), np.uint8)
         pairs = {(a << 32) + b: rank for token, rank in self.ranks.items() for i in range(1, len(token))
                  if (a := self.ranks.get(token[:i])) is not None and (b := self.ranks.get(token[i:])) is not None}
         self._pairs = np.array(sorted(pairs), np.int64)
@@ -261,7 +262,8 @@ class Vocabulary:
         return np.concatenate(found), np.cumsum(np.concatenate(counts))[np.searchsorted(starts, offsets)]
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        """The bytes that tokens stand for."""
+        return self._letters[ranges(self._starts[ids], self.sizes[ids])[0]].tobytes()
 
 
 @cache
