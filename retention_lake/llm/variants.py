@@ -26,9 +26,9 @@ from .words import text_bytes
 #: Letter groups; a letter's group is its code point modulo their number.
 GROUPS = 12
 #: Most words that lie below one node of the upper trie, as long as it can be split further.
-BELOW = 1000
+BELOW = 250
 #: Words at a leaf of the lower trie, and pairs that are compared at once.
-LEAF, PAIRS = 16, 1 << 17
+LEAF, PAIRS = 40, 1 << 17
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LETTERS = _LOWER + "".join(map(chr, range(0xC0, 0x100)))
 
