@@ -104,6 +104,4 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Words of five letters or more that occur three times or more, each with the common word that it is a variant of."""
-    words = variants.with_slips(variants.word_runs(_table(spark, folder, "documents")))
-    counts = words.where(F.length("word") >= 5).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n >= 3")
-    return variants.variants(counts)
+    return variants.variants(variants.word_counts(_table(spark, folder, "documents"), shortest=5, slip_every=97).where("n >= 3"))

@@ -13,6 +13,9 @@ there at once, and the words at its leaves are compared letter by letter.
 
 from __future__ import annotations
 
+import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,25 +29,58 @@ from .words import text_bytes
 #: Letter groups; a letter's group is its code point modulo their number.
 GROUPS = 12
 #: Most words that lie below one node of the upper trie, as long as it can be split further.
-BELOW = 250
+BELOW = 8000
 #: Words at a leaf of the lower trie, and pairs that are compared at once.
-LEAF, PAIRS = 40, 1 << 17
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LETTERS = _LOWER + "".join(map(chr, range(0xC0, 0x100)))
-
-
-def word_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id, run`` for every run of Latin letters in the texts, with A-Z lower-cased."""
-    text = F.translate(F.col("text").cast("string"), _UPPER, _LOWER)
-    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.explode(F.regexp_extract_all(text, F.lit(f"[a-z{chr(0xC0)}-{chr(0xFF)}]+"), F.lit(0))).alias("run"))
-
-
-def with_slips(runs: DataFrame, every: int = 97) -> DataFrame:
-    """``word`` for every run; one run in ``every``, chosen by hash of document and run, loses a letter, as slips of the pen do."""
-    h = F.crc32(F.concat_ws(":", F.coalesce("doc_id", F.lit("")), "run").cast("binary"))
-    at = (h % F.length("run")).cast("int")
-    cut = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
-    return runs.select(F.when(h % every == 0, cut).otherwise(F.col("run")).alias("word"))
+LEAF, PAIRS = 300, 1 << 17
+#: Finer letter groups, which keep each of a-z apart; leaves compare words by them before they look at the letters.
+FINE = 32
+#: Letters of a text that are searched at once; words and letters after which a task passes on its counts.
+SLICE, HELD_WORDS, HELD_TEXT = 1 << 20, 1 << 18, 1 << 26
+_LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
+_RUN, _GAP = re.compile(rb"[a-z\xC0-\xFF]+"), re.compile(rb"[^a-z\xC0-\xFF]")
+
+
+def _runs(text: str) -> Iterator[Counter]:
+    """How often each run of letters occurs, a byte per letter, for one slice of the text after the other."""
+    letters = text.encode("latin-1", "replace").lower()  # other scripts become question marks; only A-Z change case
+    at = 0
+    while at < len(letters):
+        gap = _GAP.search(letters, at + SLICE)
+        stop = gap.start() if gap else len(letters)
+        yield Counter(_RUN.findall(letters, at, stop))
+        at = stop
+
+
+def word_counts(docs: DataFrame, shortest: int = 1, slip_every: int | None = None) -> DataFrame:
+    """``word, n`` for the runs of Latin letters in all texts, with A-Z lower-cased.
+
+    With ``slip_every``, one run in so many, chosen by hash of document and run, first loses a letter, as slips of
+    the pen do.  Words of fewer than ``shortest`` letters are left out.  Null texts have no words.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, read = Counter(), 0
+        flushed = lambda: pa.RecordBatch.from_arrays([pa.array([w.decode("latin-1") for w in held], pa.string()), pa.array(list(held.values()), pa.int64())], ["word", "n"])
+        for batch in batches:
+            for name, text in zip(batch.column(0), batch.column(1), strict=True):
+                start = zlib.crc32(f"{name.as_py() or ''}:".encode())
+                for runs in _runs(text.as_py() or ""):
+                    for run, n in runs.items():
+                        if slip_every:
+                            h = zlib.crc32(run if run.isascii() else run.decode("latin-1").encode(), start)
+                            if h % slip_every == 0:
+                                at = h % len(run)
+                                run = run[:at] + run[at + 1:]
+                        if len(run) >= shortest:
+                            held[run] += n
+                read += len(text.as_py() or "")
+                if len(held) > HELD_WORDS or read > HELD_TEXT:
+                    yield flushed()
+                    held.clear()
+                    read = 0
+        yield flushed()
+
+    texts = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string"))
+    return map_texts(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _node_weights() -> list[int]:
@@ -76,7 +112,11 @@ class _Below:
         self.letters, self.offsets = letters, offsets
         owner = np.repeat(np.arange(len(guest)), self.size)
         inside = letters[offsets[0]:offsets[-1]].astype(np.int64)
-        self.counts = np.bincount(owner * GROUPS + inside % GROUPS, minlength=len(guest) * GROUPS).reshape(-1, GROUPS)
+        tally = lambda groups: np.bincount(owner * groups + inside % groups, minlength=len(guest) * groups).reshape(-1, groups)
+        self.counts = tally(GROUPS)
+        fine = tally(FINE).astype(np.float32 if self.size.max() < 2000 else np.float64)  # holds all sums below exactly
+        square, one = (fine * fine).sum(1, keepdims=True), np.ones((len(guest), 1), fine.dtype)
+        self.left, self.right = np.hstack([fine, square, one]), np.hstack([-2 * fine, one, square])
         self.home = np.flatnonzero(~guest)
         self.home = self.home[np.lexsort(self.counts[self.home].T[::-1])]
         self.found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -102,15 +142,15 @@ class _Below:
                     stack.append((level + 1, low + a, low + b, looking[go], s[go], d[go]))
 
     def _leaf(self, home: np.ndarray, looking: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows = max(1, PAIRS // len(home))
+        """Pairs whose finer counts differ by one surplus and one deficit at most: a squared distance of up to 2."""
+        rows, right = max(1, 8 * PAIRS // len(home)), self.right[home].T
         for a in range(0, len(looking), rows):
             part = looking[a:a + rows]
-            more = self.counts[part][:, None, :] - self.counts[home][None, :, :]
-            fits = (np.maximum(more, 0).sum(2) <= 1) & (np.maximum(-more, 0).sum(2) <= 1)
-            fits &= self.guest[part][:, None] | (part[:, None] < home[None, :])  # two words that lie here meet once
-            i, j = np.nonzero(fits)
-            if len(i):
-                yield part[i], home[j]
+            i, j = np.divmod(np.flatnonzero(self.left[part] @ right <= 2), len(home))
+            i, j = part[i], home[j]
+            fits = (np.abs(self.size[i] - self.size[j]) <= 1) & (self.guest[i] | (i < j))  # two words that lie here meet once
+            if fits.any():
+                yield i[fits], j[fits]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of words that are one letter apart."""

@@ -7,8 +7,6 @@ import re
 import zlib
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from retention_lake.llm import variants as v
 
 
@@ -58,7 +56,7 @@ def test_long_chains_and_empty_tables(spark):
     assert v.variants(spark.createDataFrame([], "word string, n long")).count() == 0
 
 
-def test_runs_and_slips(spark):
+def test_runs_and_slips(spark, monkeypatch):
     rows = [(i, t, 1) for i, t in enumerate(["Ärger DON'T naïve×x ÀÉ÷ĀB", None, "", "one two three " * 60, "l'été 3D\tÿ"])] + [(None, "odd", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, run int")
     want = Counter()
@@ -67,5 +65,8 @@ def test_runs_and_slips(spark):
             run = re.sub("[A-Z]", lambda m: m[0].lower(), run)
             h = zlib.crc32(f"{'' if i is None else i}:{run}".encode())
             want[run if h % 3 else run[:h % len(run)] + run[h % len(run) + 1:]] += 1
-    got = v.with_slips(v.word_runs(docs), every=3).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()
-    assert {r["word"]: r["n"] for r in got} == want
+    for size in (v.SLICE, 7):  # long texts are read in slices
+        monkeypatch.setattr(v, "SLICE", size)
+        got = v.word_counts(docs, slip_every=3).collect()
+        assert {r["word"]: r["n"] for r in got} == want
+    assert {r["word"] for r in v.word_counts(docs, shortest=5, slip_every=3).collect()} == {w for w in want if len(w) >= 5}
