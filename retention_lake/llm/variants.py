@@ -51,7 +51,7 @@ def _runs(text: str) -> Iterator[Counter]:
         at = stop
 
 
-def word_counts(docs: DataFrame, shortest: int = 1, slip_every: int | None = None) -> DataFrame:
+def word_counts(docs: DataFrame, shortest: int = 0, slip_every: int | None = None) -> DataFrame:
     """``word, n`` for the runs of Latin letters in all texts, with A-Z lower-cased.
 
     With ``slip_every``, one run in so many, chosen by hash of document and run, first loses a letter, as slips of
