@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from retention_lake.operators.distributions import gaussian_kde, histogram
+from retention_lake.operators.distributions import describe_numeric, gaussian_kde, histogram
 from retention_lake.operators.hypothesis import chi_square_test, mann_whitney_u
 from retention_lake.plans.facts import clustered
 from retention_lake.session import new_work_dir
@@ -73,3 +73,10 @@ def test_notification_metrics_ignore_file_order(spark, sf001):
     want = pipelines.daily_notification_metrics(once.withColumn("day", F.to_date("sent_date"))).collect()
     assert got == {(r.day, r.channel): (r.sends, r.opens, r.clicks) for r in want}
     assert {d.replace(day=1) for d, _ in got} == {dt.date(int(m[:4]), int(m[5:]), 1) for m in months}
+
+
+def test_numeric_columns_without_values_are_described(spark):
+    rows = spark.createDataFrame([(1, None, "a"), (1, None, "b"), (4, None, "c")], "n int, missing double, name string")
+    got = {r["column_name"]: r for r in describe_numeric({"few": rows, "texts": rows.select("name")}).collect()}
+    assert tuple(got["n"])[2:] == pytest.approx((3, 2, 3 ** 0.5, 1, 1, 1, 2.5, 4))
+    assert tuple(got["missing"]) == ("few", "missing", 0, *[None] * 7) and len(got) == 2
