@@ -99,3 +99,18 @@ def test_conflicting_user_rows_are_rejected(spark):
     source = dims.prepare_user_source(rows)
     assert [r.user_id for r in source.accepted.collect()] == [1]
     assert [r.user_id for r in source.rejected.collect()] == [2]
+
+
+def test_hashed_users_are_overwritten_in_place(spark):
+    run1 = spark.createDataFrame([_user(1), _user(2), _user(3, signup=None)], USERS_SCHEMA)
+    run2 = spark.createDataFrame([_user(2, country="Elsewhere"), _user(3, signup=None), _user(4)], USERS_SCHEMA)
+    first = dims.scd1_hashed_merge(None, dims.prepare_user_source(run1).accepted, D(2025, 8, 31), seed="first")
+    first = spark.createDataFrame(first.collect(), first.schema)
+    then = {r.user_id: r for r in first.collect()}
+    now = {r.user_id: r for r in dims.scd1_hashed_merge(
+        first, dims.prepare_user_source(run2).accepted, D(2025, 9, 1), seed="second").collect()}
+    assert {u: r.user_sk for u, r in now.items()} == {1: 1, 2: 2, 3: 3, 4: 4}
+    assert now[1] == then[1]  # absent from the second extract
+    assert (then[2].country, now[2].country) == ("Atlantis", "Elsewhere") and now[2].record_hash != then[2].record_hash
+    assert now[3] == then[3] and D(2024, 1, 1) <= now[3].signup_date < D(2025, 8, 31)  # unchanged, so not imputed anew
+    assert now[4].signup_date == D(2025, 1, 1)
