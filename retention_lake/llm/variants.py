@@ -212,7 +212,7 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of words that differ by one inserted, deleted or replaced letter, in both directions.
 
-    ``words`` has distinct ``word``, of the letters that ``word_runs`` finds, and ``n``.  Returns ``word, near, near_n``.
+    ``words`` has distinct ``word``, of the letters that ``word_counts`` finds, and ``n``.  Returns ``word, near, near_n``.
     """
     weights = _node_weights()
     counted = saved(words.select("word", "n", *[F.expr(_count(g)).alias(f"c{g}") for g in range(GROUPS)]), "letter_counts")
