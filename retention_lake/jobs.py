@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .operators import activity as act
 from .operators import churn, distributions as dist, engagement as eng, features as feat
-from .operators import hypothesis as hyp, lifecycle, model, quality, snapshots
+from .operators import hypothesis as hyp, lifecycle, model, quality, segments, snapshots, traits
 from .plans import dimensions as dims
 from .plans import erasure, facts, loads, reports
 from .plans.store import Warehouse
@@ -82,6 +82,30 @@ def streak_reminder_plan(spark, sf_dir):
     return lifecycle.streak_reminder_plan(s.daily_activity, s.notifications, AS_OF)
 
 
+def streak_reminder_effect(spark, sf_dir):
+    s = _src(spark, sf_dir)
+    return lifecycle.streak_reminder_effect(s.daily_activity, s.notifications, AS_OF)
+
+
+def retention_dashboard(spark, sf_dir):
+    """Write the dashboard's figures, sorted for lookups, and return them."""
+    s = _src(spark, sf_dir)
+    out = new_work_dir(spark, "retention_dashboard")
+    keys = ("filters", "month", *traits.DASHBOARD_FILTERS)
+    traits.retention_dashboard(s.users, s.daily_activity, AS_OF).repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def user_segments(spark, sf_dir):
+    """Segment users by their habits; save the segments beside them, so that new users can be assigned."""
+    root = new_work_dir(spark, "user_segments")
+    segments.learning_habits(_src(spark, sf_dir).daily_activity, AS_OF).write.parquet(f"{root}/habits")
+    habits = spark.read.parquet(f"{root}/habits")
+    found = segments.fit_segments(habits)
+    found.save(spark, f"{root}/segments")
+    return found.assign(habits).select("user_id", "segment", "active_share", "days_since_active", "days_since_first")
+
+
 def notification_return_rate(spark, sf_dir):
     work_root(spark)
     s = _src(spark, sf_dir)
@@ -174,6 +198,14 @@ def course_enrolment_summary(spark, sf_dir):
     return eng.course_enrolment_summary(s.user_courses, s.courses, s.languages)
 
 
+def course_learning_time(spark, sf_dir):
+    """Write the sessions with their mended enrolments, and sum them per course."""
+    s = _src(spark, sf_dir)
+    out = new_work_dir(spark, "mended_sessions")
+    eng.mended_sessions(s.sessions, s.user_courses).write.parquet(out)
+    return eng.course_learning_time(spark.read.parquet(out), s.courses)
+
+
 def notification_churn_corr(spark, sf_dir):
     return feat.notification_churn_corr(notification_exposure(spark, sf_dir))
 
@@ -393,6 +425,19 @@ def clean_user_attributes(spark, sf_dir):
     return quality.clean_user_attributes(_src(spark, sf_dir).users)
 
 
+def anonymised_users(spark, sf_dir):
+    """Write the copy of user traits for publication, once no combination of them is found to be rare."""
+    s = _src(spark, sf_dir)
+    work_root(spark)
+    published = traits.anonymised_users(s.users, s.churn_labels, 10).checkpoint()
+    rarest = traits.rarest_traits(published)
+    if rarest is not None and rarest < 10:
+        raise ValueError(f"only {rarest} users share a combination of traits; nothing was written")
+    out = new_work_dir(spark, "anonymised_users")
+    published.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def user_row_hashes(spark, sf_dir):
     users = _src(spark, sf_dir).users
     return users.distinct().select("user_id", dims.user_row_hash().alias("record_hash"))

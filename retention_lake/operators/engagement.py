@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import clamp, flag_as_int, session_minutes
-from .activity import distinct_rows
+from .activity import distinct_rows, first_enrolment
 
 NOTIFICATION_DIMENSIONS = ("channel", "notification_type")
 
@@ -129,3 +129,37 @@ def click_rates_per_user(notifications: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("notifications"),
                                     F.avg(flag_as_int("opened")).alias("open_rate"),
                                     F.avg(flag_as_int("clicked")).alias("click_rate")))
+
+
+def mended_sessions(sessions: DataFrame, user_courses: DataFrame) -> DataFrame:
+    """Distinct sessions with the enrolment and course that they belong to.
+
+    A link is sound if it names an enrolment of the session's own user.  Other
+    sessions go to the user's first enrolment (``mended``), or to none.
+    """
+    rows = distinct_rows(sessions, "session_id", "user_id", "user_course_id", "session_start", "session_end")
+    own = user_courses.where("user_id is not null").select("user_id", "user_course_id", F.struct("user_course_id", "course_id").alias("own")).distinct()
+    first = first_enrolment(user_courses).select("user_id", F.struct("user_course_id", "course_id").alias("first"))
+    linked = rows.join(own, ["user_id", "user_course_id"], "left").join(first, "user_id", "left")
+    enrolment = F.coalesce("own", "first")
+    return linked.select("session_id", "user_id", enrolment["user_course_id"].alias("user_course_id"), enrolment["course_id"].alias("course_id"),
+                         (F.col("own").isNull() & F.col("first").isNotNull()).alias("mended"), "session_start", "session_end")
+
+
+def course_learning_time(mended: DataFrame, courses: DataFrame) -> DataFrame:
+    """Sessions, learners and minutes per course; NULL stands for sessions without a known course.
+
+    Sessions are summed per learner first, so a busy account or course is no
+    larger a group than others.  Sessions that end before they start add no minutes.
+    """
+    length = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end"))
+    per_learner = mended.groupBy("course_id", "user_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("mended").alias("mended"), F.sum(F.when(length >= 0, length)).alias("length"))
+    known = courses.select("course_id", F.col("course_id").alias("known")).distinct()
+    per_learner = per_learner.join(known, "course_id", "left").groupBy("known", "user_id").agg(*[F.sum(c).alias(c) for c in ("sessions", "mended", "length")])
+    per_course = per_learner.groupBy("known").agg(F.sum("sessions").alias("sessions"), F.sum("mended").alias("mended"),
+                                                  F.count("user_id").alias("learners"), F.sum("length").alias("length"))
+    rows = known.select("known").unionByName(mended.sparkSession.range(1).select(F.lit(None).cast("long").alias("known")))
+    counts = [F.coalesce(f"t.{c}", F.lit(0)).alias(c) for c in ("sessions", "mended", "learners")]
+    return rows.alias("r").join(per_course.alias("t"), F.col("r.known").eqNullSafe(F.col("t.known")), "left").select(
+        F.col("r.known").alias("course_id"), *counts, (F.coalesce("t.length", F.lit(0)) / F.lit(6e7)).alias("minutes"))

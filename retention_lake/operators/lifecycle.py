@@ -123,3 +123,32 @@ def streak_reminder_plan(activity: DataFrame, notifications: DataFrame, today: s
     overall = opened.groupBy("channel").agg(F.sum("n").alias("n")).agg(favourite.alias("c")).scalar()
     return (streaks.join(reminded.select("user_id"), "user_id", "left_anti").join(own, "user_id", "left")
             .select("user_id", "streak", F.coalesce("own", overall).alias("channel")))
+
+
+def streak_reminder_effect(activity: DataFrame, notifications: DataFrame, as_of: str | dt.date = "2025-08-31") -> DataFrame:
+    """How often a running streak survives the day with and without a reminder, by its length and overall.
+
+    A day is at risk if the day before it was active.  ``uplift`` is the
+    difference of the two shares kept.  The row of streak 0 covers all lengths,
+    its uplift weighted by reminded days, so that long streaks, which are kept
+    more often anyway, count alike on both sides.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("activity_date")
+    day, before = F.col("activity_date"), F.lag("activity_date").over(by_user)
+    first = F.when(before.isNull() | (before != F.date_sub(day, 1)), day)
+    at_risk = (active_days(activity).where(day <= _date(as_of)).withColumn("first", first)
+               .select("user_id", F.date_add(day, 1).alias("day"), (F.datediff(day, F.max("first").over(by_user)) + 1).alias("streak"),
+                       F.coalesce(F.lead("activity_date").over(by_user) == F.date_add(day, 1), F.lit(False)).alias("kept"))
+               .where(F.col("day") <= _date(as_of)))
+    reminded = (notifications.where(F.lower(F.trim("notification_type")) == "streak reminder")
+                .select("user_id", F.to_date("sent_date").alias("day"), F.lit(True).alias("reminded")).distinct())
+    with_reminder, kept = F.col("reminded").isNotNull(), F.col("kept")
+    lengths = at_risk.join(reminded, ["user_id", "day"], "left").groupBy("streak").agg(
+        F.count_if(with_reminder).alias("reminded_days"), F.count_if(with_reminder & kept).alias("reminded_kept"),
+        F.count_if(~with_reminder).alias("other_days"), F.count_if(~with_reminder & kept).alias("other_kept"))
+    uplift = F.try_divide("reminded_kept", "reminded_days") - F.try_divide("other_kept", "other_days")
+    lengths = lengths.withColumn("uplift", uplift)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("reminded_days", "reminded_kept", "other_days", "other_kept")]
+    weight = F.when(F.col("uplift").isNotNull(), F.col("reminded_days"))
+    overall = lengths.agg(*counts, F.try_divide(F.sum(F.col("uplift") * weight), F.sum(weight)).alias("uplift"))
+    return lengths.unionByName(overall.withColumn("streak", F.lit(0)))

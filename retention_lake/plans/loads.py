@@ -205,8 +205,47 @@ def with_dimension_keys(wh: Warehouse, table: str, rows: DataFrame, user_courses
     return keyed
 
 
-def fill_simplified(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date], seed: str | None = None) -> None:
-    """Load the simplified warehouse: type-1 dimensions, hashed user dimension, key-based fact top-ups."""
+def key_coverage(wh: Warehouse, user_courses: DataFrame) -> DataFrame:
+    """Rows per fact and month, and how many of their stored keys find a row in each dimension.
+
+    Rows are counted per combination of keys before they meet the dimensions.
+    ``with_enrolment`` is NULL except for sessions, ``with_type`` except for notifications.
+    """
+    dimensions = {"with_date": ("date_id", wh.read("dim_date"), "date_id"), "with_user": ("user_sk", wh.read("dim_user"), "user_sk"),
+                  "with_enrolment": ("user_course_sk", user_courses, "user_course_id"),
+                  "with_type": ("notification_type_sk", wh.read("dim_notification_type"), "notification_type_sk")}
+    out = wh.spark.createDataFrame([], "table_name string, month date, rows bigint, " + ", ".join(f"{c} bigint" for c in dimensions))
+    for table, (_, _, event) in FACT_KEYS.items():
+        fact = wh.read_fact(table)
+        if fact is None:
+            continue
+        held = {c: d for c, d in dimensions.items() if d[0] in fact.columns}
+        rows = fact.groupBy(F.trunc(F.to_date(event), "month").alias("month"), *[key for key, _, _ in held.values()]).agg(F.count(F.lit(1)).alias("n"))
+        for column, (key, dimension, dimension_key) in held.items():
+            known = dimension.select(F.col(dimension_key).alias(key), F.lit(True).alias(column)).distinct()
+            rows = rows.join(known, key, "left")
+        found = [F.coalesce(F.sum(F.when(F.col(c), F.col("n"))), F.lit(0)).alias(c) if c in held else F.lit(None).cast("long").alias(c) for c in dimensions]
+        out = out.unionByName(rows.groupBy("month").agg(F.sum("n").alias("rows"), *found).withColumn("table_name", F.lit(table)))
+    return out
+
+
+def catch_up(wh: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Top up the three facts and prove it: the rows added per fact and month, and how many of them hold each key.
+
+    Facts are only appended to, so what a run added is the difference of the
+    coverage after and before it.  A further run over the same rows adds nothing.
+    """
+    before = key_coverage(wh, sources["user_courses"]).checkpoint()
+    append_missing_facts(wh, sources)
+    after = key_coverage(wh, sources["user_courses"])
+    same = (F.col("a.table_name") == F.col("b.table_name")) & F.col("a.month").eqNullSafe(F.col("b.month"))
+    added = [(F.col(f"a.{c}") - F.coalesce(f"b.{c}", F.lit(0))).alias(name) for c, name in (
+        ("rows", "rows_added"), ("with_date", "with_date"), ("with_user", "with_user"), ("with_enrolment", "with_enrolment"), ("with_type", "with_type"))]
+    return after.alias("a").join(before.alias("b"), same, "left").select("a.table_name", "a.month", *added).where("rows_added > 0").checkpoint()
+
+
+def refresh_simplified_dimensions(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date], seed: str | None = None) -> None:
+    """Load the dimensions of the simplified warehouse: calendar, type-1 lookups and hashed users."""
     ensure_dim_date(wh)
     refresh_lookups(wh, src)
     for extract, run_date in zip(src.user_extracts, run_dates):
@@ -214,6 +253,11 @@ def fill_simplified(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date], s
         src.rejected[str(run_date)] = source.rejected
         wh.write_version("dim_user", scd1_hashed_merge(wh.read("dim_user"), source.accepted, run_date,
                                                        seed=seed or run_date.isoformat()))
+
+
+def fill_simplified(wh: Warehouse, src: Sources, run_dates: Sequence[dt.date], seed: str | None = None) -> None:
+    """Load the simplified warehouse: its dimensions, then key-based fact top-ups."""
+    refresh_simplified_dimensions(wh, src, run_dates, seed)
     append_missing_facts(wh, {"daily_activity": src.daily_activity, "sessions": src.sessions,
                               "notifications": src.notifications, "user_courses": src.user_courses})
 
