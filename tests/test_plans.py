@@ -5,16 +5,24 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 from retention_lake import jobs
+from retention_lake.operators.activity import distinct_rows
+from retention_lake.operators.lifecycle import next_session_waits
+from retention_lake.operators.snapshots import churn_snapshots
+from retention_lake.plans import loads
 from retention_lake.plans.facts import incremental_slice
+from retention_lake.plans.store import Warehouse
+from retention_lake.session import new_work_dir
 from retention_lake.sources.tables import Sources
+from retention_lake.streaming.sinks import KeepLowestSink
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -30,3 +38,8 @@ def test_analyses_stay_in_the_jvm(spark, sf001):
     for name in ("churn_rate_by_segment", "activity_streaks", "daily_engagement_summary", "user_features"):
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_repeated_rows_are_sought_after_the_shuffle(spark, sf001):
+    plan = _plan(distinct_rows(Sources(spark, sf001).daily_activity, "activity_id", "user_id"), "simple")
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
