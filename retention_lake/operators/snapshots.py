@@ -14,7 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .activity import _date, active_days, distinct_rows
+from ..session import shuffle_partitions
+from .activity import _date, distinct_rows
 
 #: Days that a snapshot looks back, and days without activity after it that make a user churned.
 LOOK_BACK, CHURN_DAYS = 30, 31
@@ -22,32 +23,39 @@ FEATURES = ("tenure_days", "days_since_active", "streak", "active_days_7", "acti
             "sessions_30", "notifications_30", "opened_30")
 
 
-def _running_streaks(days: DataFrame) -> DataFrame:
-    """Active days with the number of consecutive ones that end there."""
-    by_user = Window.partitionBy("user_id").orderBy("day")
-    island = F.date_sub("day", F.row_number().over(by_user))
-    within = Window.partitionBy("user_id", "island").orderBy("day")
-    return days.withColumn("island", island).select("user_id", "day", F.row_number().over(within).alias("streak"))
+def _user_days(activity: DataFrame, sessions: DataFrame, notifications: DataFrame) -> DataFrame:
+    """One row per user and day with any event: its totals, and on active days the ``streak`` that ends there."""
+    logged = distinct_rows(activity, "activity_id", "user_id", "activity_date", "lessons_completed", "xp_gained")
+    begun = distinct_rows(sessions, "session_id", "user_id", "session_start")
+    sent = distinct_rows(notifications, "notification_id", "user_id", "sent_date", "opened")
+    one = F.lit(1).cast("long")
+    events = [logged.select("user_id", F.col("activity_date").alias("day"), F.col("lessons_completed").cast("long").alias("lessons"),
+                            F.col("xp_gained").cast("long").alias("xp"), (F.col("lessons_completed") > 0).alias("active")),
+              begun.select("user_id", F.to_date("session_start").alias("day"), one.alias("sessions")),
+              sent.select("user_id", F.to_date("sent_date").alias("day"), one.alias("notifications"), F.when(F.col("opened"), one).alias("opened"))]
+    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events).where("user_id is not null")
+    tasks = shuffle_partitions(activity.sparkSession)
+    days = events.repartition(tasks, "user_id", "day").groupBy("user_id", "day").agg(
+        *[F.sum(c).alias(c) for c in ("lessons", "xp", "sessions", "notifications", "opened")], F.coalesce(F.max("active"), F.lit(False)).alias("active"))
+    day, by_user = F.col("day"), Window.partitionBy("user_id").orderBy("day")
+    before = F.max(F.when(F.col("active"), day)).over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.when(F.col("active") & (before.isNull() | (before != F.date_sub(day, 1))), day)
+    streak = F.when(F.col("active"), F.datediff(day, F.max("first").over(by_user)) + 1)
+    return (days.repartition(tasks, "user_id").withColumn("first", first)
+            .withColumn("streak", streak).drop("first", "active"))
 
 
 def churn_snapshots(users: DataFrame, activity: DataFrame, sessions: DataFrame, notifications: DataFrame,
                     first: str | dt.date = "2023-09-30", last: str | dt.date = "2025-07-31") -> DataFrame:
     """One row per month end from ``first`` to ``last`` and user active in the 31 days up to it.
 
-    Every event is dealt to the few month ends that look back on it, or whose
-    outcome it decides, so all snapshots come from one aggregation.  Only
+    Every day is dealt to the few month ends that look back on it, or whose
+    outcome it decides, so all snapshots come from one aggregation.  Events are
+    first reduced to one row per user and day, which stay where their user is.  Only
     ``churned_next`` (no active day in the 31 days after) looks ahead.
     """
-    streaks = _running_streaks(active_days(activity).withColumnRenamed("activity_date", "day"))
-    logged = distinct_rows(activity, "activity_id", "user_id", "activity_date", "lessons_completed", "xp_gained")
-    sent = distinct_rows(notifications, "notification_id", "user_id", "sent_date", "opened")
-    begun = distinct_rows(sessions, "session_id", "user_id", "session_start")
     day = F.col("day")
-    events = [streaks,
-              logged.groupBy("user_id", F.col("activity_date").alias("day")).agg(F.sum("lessons_completed").alias("lessons"), F.sum("xp_gained").alias("xp")),
-              begun.groupBy("user_id", F.to_date("session_start").alias("day")).agg(F.count(F.lit(1)).alias("sessions")),
-              sent.groupBy("user_id", F.to_date("sent_date").alias("day")).agg(F.count(F.lit(1)).alias("notifications"), F.count_if("opened").alias("opened"))]
-    events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events).where("user_id is not null")
+    events = _user_days(activity, sessions, notifications)
     month_ends = F.array(*[F.last_day(F.add_months(day, k)) for k in range(-2, 2)])
     dealt = (events.withColumn("snapshot_date", F.explode(month_ends))
              .where(F.col("snapshot_date").between(_date(first), _date(last)))

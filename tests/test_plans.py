@@ -43,3 +43,9 @@ def test_analyses_stay_in_the_jvm(spark, sf001):
 def test_repeated_rows_are_sought_after_the_shuffle(spark, sf001):
     plan = _plan(distinct_rows(Sources(spark, sf001).daily_activity, "activity_id", "user_id"), "simple")
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_snapshots_are_counted_where_the_streaks_of_their_user_are(spark, sf001):
+    s = Sources(spark, sf001)
+    plan = _plan(churn_snapshots(s.users, s.daily_activity, s.sessions, s.notifications), "simple")
+    assert "Exchange" not in plan[:plan.index("Window")]
