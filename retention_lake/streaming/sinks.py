@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import shuffle_partitions
 from ..sources.tables import read_if_exists
 
 
@@ -72,6 +73,8 @@ class KeepLowestSink:
         self.date = date
 
     def _best(self, df: DataFrame) -> DataFrame:
+        """The row to keep of each key; a task gets a range of dates, so it writes few months."""
+        df = df.repartitionByRange(shuffle_partitions(df.sparkSession), self.date, *[k for k in self.key if k != self.date])
         w = Window.partitionBy(*self.key).orderBy(F.col(self.order).asc())
         return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 

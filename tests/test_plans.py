@@ -49,3 +49,9 @@ def test_snapshots_are_counted_where_the_streaks_of_their_user_are(spark, sf001)
     s = Sources(spark, sf001)
     plan = _plan(churn_snapshots(s.users, s.daily_activity, s.sessions, s.notifications), "simple")
     assert "Exchange" not in plan[:plan.index("Window")]
+
+
+def test_keyed_table_sorts_rows_only_after_dealing_them_by_date(spark, sf001):
+    sink = KeepLowestSink(new_work_dir(spark, "planned"), ["user_id", "activity_date"], "activity_id", "activity_date")
+    plan = _plan(sink._best(Sources(spark, sf001).daily_activity), "simple")
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort ") < plan.index("Exchange rangepartitioning(activity_date")
