@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shuffle_partitions
 from .activity import _date, active_days, distinct_rows
 from .ordering import exact_quantiles
 
@@ -69,15 +70,17 @@ def next_session_waits(notifications: DataFrame, sessions: DataFrame) -> DataFra
 
     A session at the very moment counts.  The next session is looked for
     among those of the same day, else it is the first of the next day that
-    has any.  So the rows of a busy account are spread over its days.
+    has any.  So the rows of a busy account are spread over its days, and
+    those days over a fixed number of tasks.
     """
+    tasks = shuffle_partitions(notifications.sparkSession)
     sent = distinct_rows(notifications, "notification_id", "user_id", "sent_date", "notification_type", "opened", "channel")
     known, unknown = sent.where("user_id is not null"), sent.where("user_id is null")
-    starts = sessions.where("user_id is not null").select("user_id", F.col("session_start").alias("at")).distinct()
+    starts = sessions.where("user_id is not null").select("user_id", F.col("session_start").alias("at"))  # repeats change no minimum
     no_time = F.lit(None).cast("timestamp_ntz")
     events = (known.select("user_id", F.col("sent_date").alias("at"), F.struct("notification_type", "opened", "channel").alias("sent"), no_time.alias("start"))
               .unionByName(starts.select("user_id", "at", F.lit(None).alias("sent"), F.col("at").alias("start")))
-              .withColumn("day", F.to_date("at")))
+              .withColumn("day", F.to_date("at")).repartition(tasks, "user_id", "day"))
     days = events.groupBy("user_id", "day").agg(F.min("start").alias("first"))
     following = Window.partitionBy("user_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
     days = days.select("user_id", "day", F.min("first").over(following).alias("next_day"))

@@ -55,3 +55,9 @@ def test_keyed_table_sorts_rows_only_after_dealing_them_by_date(spark, sf001):
     sink = KeepLowestSink(new_work_dir(spark, "planned"), ["user_id", "activity_date"], "activity_id", "activity_date")
     plan = _plan(sink._best(Sources(spark, sf001).daily_activity), "simple")
     assert plan.count("Exchange") == 1 and plan.rindex("Sort ") < plan.index("Exchange rangepartitioning(activity_date")
+
+
+def test_next_sessions_are_sought_in_a_fixed_number_of_tasks(spark, sf001):
+    s = Sources(spark, sf001)
+    plan = _plan(next_session_waits(s.notifications, s.sessions), "simple")
+    assert re.search(r"hashpartitioning\(user_id#\d+L, day#\d+, 8\), REPARTITION_BY_NUM", plan)
