@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_key
+from ..session import shuffle_partitions
 from .dimensions import (current_user_keys, dim_date, load_dim_course, load_dim_device,
                          load_dim_language, load_dim_notification_type, prepare_user_source,
                          scd1_hashed_merge, scd2_merge)
@@ -156,13 +157,14 @@ def missing_rows(source: DataFrame, stored: DataFrame | None, keys: Sequence[str
     """Distinct source rows whose key is not stored; rows with a NULL key part are never inserted.
 
     For a composite key every distinct row of an absent key is returned.
+    Rows are dealt by key once, for the look-up and the search for repeats alike.
     """
-    rows = source.distinct()
+    rows, tasks = source, shuffle_partitions(source.sparkSession)
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     if stored is None:
-        return rows
-    return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+        return rows.repartition(tasks, *keys).distinct()
+    return rows.join(stored.select(*keys).repartition(tasks, *keys), list(keys), "left_anti").distinct()
 
 
 def append_missing_facts(wh: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -61,3 +61,10 @@ def test_next_sessions_are_sought_in_a_fixed_number_of_tasks(spark, sf001):
     s = Sources(spark, sf001)
     plan = _plan(next_session_waits(s.notifications, s.sessions), "simple")
     assert re.search(r"hashpartitioning\(user_id#\d+L, day#\d+, 8\), REPARTITION_BY_NUM", plan)
+
+
+def test_missing_rows_are_shuffled_once(spark, sf001):
+    sessions = Sources(spark, sf001).sessions
+    stored = sessions.where("session_start < '2025-06-01'").hint("merge")
+    plan = _plan(loads.missing_rows(sessions, stored, ["session_id"]), "simple")
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2  # the rows, and the stored keys
