@@ -210,7 +210,8 @@ def with_dimension_keys(wh: Warehouse, table: str, rows: DataFrame, user_courses
 def key_coverage(wh: Warehouse, user_courses: DataFrame) -> DataFrame:
     """Rows per fact and month, and how many of their stored keys find a row in each dimension.
 
-    Rows are counted per combination of keys before they meet the dimensions.
+    Each key is counted by itself, per month and value, before it meets its dimension:
+    there are far fewer values of one key than combinations of all.
     ``with_enrolment`` is NULL except for sessions, ``with_type`` except for notifications.
     """
     dimensions = {"with_date": ("date_id", wh.read("dim_date"), "date_id"), "with_user": ("user_sk", wh.read("dim_user"), "user_sk"),
@@ -222,12 +223,14 @@ def key_coverage(wh: Warehouse, user_courses: DataFrame) -> DataFrame:
         if fact is None:
             continue
         held = {c: d for c, d in dimensions.items() if d[0] in fact.columns}
-        rows = fact.groupBy(F.trunc(F.to_date(event), "month").alias("month"), *[key for key, _, _ in held.values()]).agg(F.count(F.lit(1)).alias("n"))
+        month, n = F.trunc(F.to_date(event), "month").alias("month"), F.count(F.lit(1))
+        counts = fact.groupBy(month).agg(n.alias("rows"))
         for column, (key, dimension, dimension_key) in held.items():
-            known = dimension.select(F.col(dimension_key).alias(key), F.lit(True).alias(column)).distinct()
-            rows = rows.join(known, key, "left")
-        found = [F.coalesce(F.sum(F.when(F.col(c), F.col("n"))), F.lit(0)).alias(c) if c in held else F.lit(None).cast("long").alias(c) for c in dimensions]
-        out = out.unionByName(rows.groupBy("month").agg(F.sum("n").alias("rows"), *found).withColumn("table_name", F.lit(table)))
+            known = dimension.select(F.col(dimension_key).alias(key)).distinct()
+            found = fact.groupBy(month, key).agg(n.alias("n")).join(known, key, "left_semi")
+            counts = counts.unionByName(found.groupBy("month").agg(F.sum("n").alias(column)), allowMissingColumns=True)
+        found = [F.coalesce(F.sum(c), F.lit(0)).alias(c) if c in held else F.lit(None).cast("long").alias(c) for c in dimensions]
+        out = out.unionByName(counts.groupBy("month").agg(F.sum("rows").alias("rows"), *found).withColumn("table_name", F.lit(table)))
     return out
 
 

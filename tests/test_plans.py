@@ -63,6 +63,18 @@ def test_next_sessions_are_sought_in_a_fixed_number_of_tasks(spark, sf001):
     assert re.search(r"hashpartitioning\(user_id#\d+L, day#\d+, 8\), REPARTITION_BY_NUM", plan)
 
 
+def test_coverage_counts_each_key_by_itself(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "covered"))
+    for table, key in (("dim_date", "date_id"), ("dim_user", "user_sk"), ("dim_notification_type", "notification_type_sk")):
+        wh.write_version(table, spark.createDataFrame([(1,), (2,)], f"{key} long"))
+    day = dt.date(2025, 5, 1)
+    wh.append_fact("fact_daily_activity", spark.createDataFrame(
+        [(day, 1, 1), (day, 1, 9), (day, 2, None), (day, None, 9)], "activity_date date, date_id long, user_sk long"))
+    coverage = loads.key_coverage(wh, spark.createDataFrame([], "user_course_id long"))
+    assert [tuple(r) for r in coverage.select("rows", "with_date", "with_user", "with_enrolment").collect()] == [(4, 3, 1, None)]
+    assert not re.search(r"keys=\[[^\]]*date_id[^\]]*user_sk", _plan(coverage, "simple"))
+
+
 def test_missing_rows_are_shuffled_once(spark, sf001):
     sessions = Sources(spark, sf001).sessions
     stored = sessions.where("session_start < '2025-06-01'").hint("merge")
