@@ -46,7 +46,10 @@ def erase_accounts(tables: Mapping[str, Owned], accounts: DataFrame, folder: str
     accounts = spark.read.parquet(f"{folder}/_accounts")
     counts, left = [], []
     for name, table in tables.items():
-        gone = accounts if table.owners is None else table.owners.select(table.key, "user_id").join(accounts, "user_id").distinct()
+        gone = accounts
+        if table.owners is not None:  # looked up once, then read by each step below
+            table.owners.select(table.key, "user_id").join(accounts, "user_id").distinct().write.parquet(f"{folder}/_owned/{name}")
+            gone = spark.read.parquet(f"{folder}/_owned/{name}")
         kept = table.rows.join(gone, table.key, "left_anti").select(*table.rows.columns)
         writer = kept.write.partitionBy("month") if "month" in kept.columns else kept.write
         writer.parquet(f"{folder}/{name}")

@@ -191,3 +191,11 @@ def test_a_second_erasure_removes_nothing(spark, odd_dir):
             "fact_session": Owned(spark.read.parquet(f"{folders[0]}/fact_session"), "session_id", s.sessions)}
     for r in erase_accounts(left, accounts, folders[1]).collect():
         assert (r["rows_erased"], r["rows_before"]) == (0, first[r["table_name"]]["rows_after"])
+
+
+def test_erasure_looks_up_the_owners_of_fact_rows_once(spark):
+    sessions = spark.createDataFrame([(1, 10), (2, 10), (2, 10), (3, 11), (4, None)], "session_id long, user_id long")
+    fact, folder = sessions.select("session_id").distinct(), new_work_dir(spark, "erased")
+    report = erase_accounts({"fact_session": Owned(fact, "session_id", sessions)}, spark.createDataFrame([(10,)], "user_id long"), folder)
+    assert [tuple(r) for r in report.collect()] == [("fact_session", 4, 2, 2, 1)]
+    assert sorted(map(tuple, spark.read.parquet(f"{folder}/_owned/fact_session").select("session_id", "user_id").collect())) == [(1, 10), (2, 10)]
