@@ -76,7 +76,11 @@ def test_coverage_counts_each_key_by_itself(spark):
 
 
 def test_missing_rows_are_shuffled_once(spark, sf001):
-    sessions = Sources(spark, sf001).sessions
-    stored = sessions.where("session_start < '2025-06-01'").hint("merge")
-    plan = _plan(loads.missing_rows(sessions, stored, ["session_id"]), "simple")
+    sessions, threshold = Sources(spark, sf001).sessions, "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for stored keys too many to broadcast
+    try:
+        plan = _plan(loads.missing_rows(sessions, sessions.where("session_start < '2025-06-01'"), ["session_id"]), "simple")
+    finally:
+        spark.conf.set(threshold, before)
     assert "SortMergeJoin" in plan and plan.count("Exchange") == 2  # the rows, and the stored keys
